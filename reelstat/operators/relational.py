@@ -99,3 +99,33 @@ def counts_to_sorted_list(df: DataFrame, keys: Sequence[str], value: str, out: s
     pairs = counted.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(value, "_n"))).alias("_pairs"))
     expanded = F.flatten(F.transform("_pairs", lambda p: F.array_repeat(p[value], p["_n"].cast("int"))))
     return pairs.select(*keys, expanded.alias(out))
+
+
+def group_count(df: DataFrame, keys: Sequence[str], name: str = "num_ratings") -> DataFrame:
+    """Rows per key."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def group_min_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Smallest and largest ``value`` per key (nulls ignored)."""
+    return df.groupBy(*keys).agg(F.min(value).alias(f"min_{value}"), F.max(value).alias(f"max_{value}"))
+
+
+def count_matching(df: DataFrame, predicate: Column, name: str = "matching") -> DataFrame:
+    """One row: all rows and the rows where ``predicate`` holds, side by side (one aggregation)."""
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(predicate).alias(name))
+
+
+def first_of(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Collapse a relation known to have one row to its scalars (deterministic only for one row)."""
+    return df.agg(*[F.first(c).alias(c) for c in cols])
+
+
+def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Global ascending sort (range-partitioned, so no single task sorts everything)."""
+    return df.orderBy(*keys)
+
+
+def first_n(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order: a per-partition top-n merged into one."""
+    return df.orderBy(*order_by).limit(n)
