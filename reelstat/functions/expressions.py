@@ -78,7 +78,7 @@ def percentage(part: Column | str, total: Column | str) -> Column:
 
 def exact_sum(rating: Column | str) -> Column:
     """Order-independent sum of ratings (decimal), for exact threshold tests on means."""
-    return F.sum(_col(rating).cast("decimal(20,6)"))
+    return F.sum(_col(rating).try_cast("decimal(20,6)"))
 
 
 def _micros(ts: Column | str) -> Column:

@@ -128,7 +128,7 @@ def generous_users_by_genre(ratings: DataFrame, genres: DataFrame, threshold: fl
         rated(ratings)
         .join(pairs, "movie_id")
         .groupBy("genre", "user_id")
-        .agg(F.sum(F.col("rating").cast("decimal(20,6)")).alias("_s"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum(F.col("rating").try_cast("decimal(20,6)")).alias("_s"), F.count(F.lit(1)).alias("_n"))
     )
     out = per_user.groupBy("genre").agg(
         F.count(F.lit(1)).alias("users"),

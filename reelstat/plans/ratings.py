@@ -17,7 +17,7 @@ HALF_STEPS = [i / 2 for i in range(1, 11)]
 def user_sums(ratings: DataFrame) -> DataFrame:
     """Per user with a rating: exact (decimal) rating sum and row count."""
     return rated(ratings).groupBy("user_id").agg(
-        F.sum(F.col("rating").cast("decimal(20,6)")).alias("rating_sum"), F.count(F.lit(1)).alias("n")
+        F.sum(F.col("rating").try_cast("decimal(20,6)")).alias("rating_sum"), F.count(F.lit(1)).alias("n")
     )
 
 

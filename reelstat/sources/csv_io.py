@@ -51,7 +51,7 @@ def read_delimited_lines(spark: SparkSession, path: str, schema: T.StructType, s
     """
     parts = F.split(F.col("value"), sep, -1)
     return spark.read.text(path).select(
-        *[parts[i].try_cast(field.dataType).alias(field.name) for i, field in enumerate(schema.fields)]
+        *[F.get(parts, i).try_cast(field.dataType).alias(field.name) for i, field in enumerate(schema.fields)]
     )
 
 

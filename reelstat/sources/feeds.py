@@ -60,7 +60,7 @@ def classify_movie_lines(feed: DataFrame) -> DataFrame:
     )
     unquoted = split.select(
         *feed.columns, "_blank", F.size("_fields").alias("_nf"),
-        *[_unquote(F.col("_fields")[i]).alias(f"_v{i}") for i in range(8)],
+        *[_unquote(F.get(F.col("_fields"), i)).alias(f"_v{i}") for i in range(8)],
     )
     typed = unquoted.select(
         *feed.columns, "_blank", "_nf", "_v5", "_v6", "_v7",
@@ -113,8 +113,10 @@ def classify_rating_messages(feed: DataFrame) -> DataFrame:
     finite decimal), ``bad_rating`` (parses, but not a half step from 0.5 to 5.0), or null.
     """
     parts = F.split(_strip(F.col("line")), ",", -1)
-    field = [_strip(parts[i]) for i in range(4)]
+    field = [_strip(F.get(parts, i)) for i in range(4)]
     user_id, movie_id, epoch = int64_or_null(field[0]), int64_or_null(field[1]), int64_or_null(field[3])
+    # an event time outside the timestamp range (years 1-9999) can't be stored: malformed
+    epoch = F.when(epoch.between(-62135596800, 253402300799), epoch)
     rating = decimal_or_null(field[2])
     parses = (F.size(parts) >= 4) & user_id.isNotNull() & movie_id.isNotNull() & epoch.isNotNull() & rating.isNotNull()
     staged = feed.select(

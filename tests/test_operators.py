@@ -211,3 +211,38 @@ def test_delimited_lines_tolerate_trailing_fields(spark):
                            T.StructField("rating", T.DoubleType())])
     got = [tuple(r) for r in csv_io.read_delimited_lines(spark, path, schema).collect()]
     assert got == [(1, 2, 4.5), (3, None, 1.0)]
+
+
+def test_feed_parsers_classify_every_line(spark):
+    from reelstat.sources import feeds
+
+    # invented delivery lines: short, long, blank, header, broken quote, bad numbers, good ones
+    lines = [
+        "1,T,S,2000-01-01,,5,6,1.5",
+        '2,"A, ""quoted"" title",,,,,,',
+        "3,short,line",
+        "4,a,b,c,d,e,f,g,h",
+        "   ",
+        "id,title,summary,release_date,extra,cost,revenue,popularity",
+        '5,"unclosed,s,d,e,1,2,3',
+        "6,t,s,d,e,12.5M,2,3",
+        "",
+    ]
+    feed = spark.createDataFrame(
+        [("f.csv", i + 1, dt.datetime(2021, 1, 1, tzinfo=UTC), line) for i, line in enumerate(lines)],
+        schemas.MOVIE_FEED,
+    )
+    reasons = {r["line_no"]: r["reason"] for r in feeds.classify_movie_lines(feed).collect()}
+    assert reasons == {1: None, 2: None, 3: "field_count", 4: "field_count", 5: "empty", 6: "bad_number",
+                       7: "bad_quote", 8: "bad_number", 9: "empty"}
+    good = {r["movie_id"]: r for r in feeds.parse_movie_feed(feed).collect()}
+    assert good[2]["title"] == 'A, "quoted" title' and good[2]["summary"] is None and good[1]["popularity"] == 1.5
+
+    messages = ["1,2,4.5,1609459200", " 1 , 2 , 4 , 1609459200 ,web", "1;2;3;4", "1,2", "1,2,NaN,5", "1,2,7.0,5",
+                "", "x,2,3,4"]
+    msgs = spark.createDataFrame(
+        [(i, dt.datetime(2021, 1, 1, tzinfo=UTC), m) for i, m in enumerate(messages)], schemas.RATING_FEED
+    )
+    got = {r["msg_id"]: r["reason"] for r in feeds.classify_rating_messages(msgs).collect()}
+    assert got == {0: None, 1: None, 2: "malformed", 3: "malformed", 4: "malformed", 5: "bad_rating",
+                   6: "malformed", 7: "malformed"}
