@@ -10,6 +10,8 @@ reason that applies, so parse output and quarantine together cover every input l
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,19 @@ BLANK = r"^\s*$"
 MOVIE_COLUMNS = ["movie_id", "title", "summary", "release_date", "extra", "cost", "revenue", "popularity"]
 
 
+def _observed(df: DataFrame, name: str) -> DataFrame:
+    """Record line and reject counts as observed metrics of the query.
+
+    The observation node also keeps later filters on ``reason`` from being pushed below the
+    parsing projections, which would copy every parsing expression into the filter.
+    """
+    return df.observe(
+        f"{name}_{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+    )
+
+
 def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
@@ -87,9 +102,9 @@ def classify_movie_lines(feed: DataFrame) -> DataFrame:
         .when(~numbers_ok, F.lit("bad_number"))
     )
     classified = typed.withColumn("reason", reason)
-    return classified.select(
+    return _observed(classified.select(
         *feed.columns, "reason", *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in MOVIE_COLUMNS]
-    )
+    ), "movie_feed_lines")
 
 
 def parse_movie_feed(feed: DataFrame) -> DataFrame:
@@ -129,7 +144,7 @@ def classify_rating_messages(feed: DataFrame) -> DataFrame:
     reason = F.when(F.col("user_id").isNull(), F.lit("malformed")).when(
         ~is_valid_rating("rating"), F.lit("bad_rating")
     )
-    return staged.withColumn("reason", reason)
+    return _observed(staged.withColumn("reason", reason), "rating_feed_messages")
 
 
 def parse_rating_feed(feed: DataFrame) -> DataFrame:
