@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.expressions import percentage, utc_month
+from reelstat.operators.joins import split_hot_join
 from reelstat.operators.relational import mean_of_means, rated, top_k_per_group
 from reelstat.sources import tables
 
@@ -106,7 +107,9 @@ def user_genre_share(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     per_movie = rated(ratings).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"))
     tagged = pairs.select("movie_id").distinct()
     base = per_movie.join(tagged, "movie_id", "left_semi").groupBy("user_id").agg(F.sum("_n").alias("_base"))
-    counts = per_movie.join(pairs, "movie_id").groupBy("user_id", "genre").agg(F.sum("_n").alias("num_ratings"))
+    counts = split_hot_join(per_movie, pairs, "movie_id").groupBy("user_id", "genre").agg(
+        F.sum("_n").alias("num_ratings")
+    )
     return counts.join(base, "user_id").select(
         "user_id", "genre", "num_ratings", (F.col("num_ratings") / F.col("_base")).alias("share")
     )
@@ -125,8 +128,7 @@ def generous_users_by_genre(ratings: DataFrame, genres: DataFrame, threshold: fl
     """Per label: raters, raters whose mean within the label is at least ``threshold``, and their %."""
     pairs = genres.select("movie_id", "genre").distinct()
     per_user = (
-        rated(ratings)
-        .join(pairs, "movie_id")
+        split_hot_join(rated(ratings).select("user_id", "movie_id", "rating"), pairs, "movie_id")
         .groupBy("genre", "user_id")
         .agg(F.sum(F.col("rating").try_cast("decimal(20,6)")).alias("_s"), F.count(F.lit(1)).alias("_n"))
     )

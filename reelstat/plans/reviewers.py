@@ -1,7 +1,8 @@
 """Who rates each genre most, and their best and worst movies there.
 
 The two dimensions (genre bridge and catalogue) are joined first, so the rating history is
-shuffled once, by movie_id, against their combination.  Winners are found from partially
+shuffled once, by movie_id, against their combination.  Ratings of hot movies (each holding
+at least 1% of the rows) skip that shuffle: they join a broadcast of the hot movies' rows.  Winners are found from partially
 aggregated (genre, user) counts; the best/worst picks are ``min_by`` aggregates over only
 the winners' rows.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstat.operators.joins import hot_keys, split_hot_join
 from reelstat.operators.relational import best_and_worst, pick_first, rated, rows_at_group_max
 from reelstat.sources import tables
 
@@ -20,11 +22,11 @@ def movie_genre_dimension(movies: DataFrame, genres: DataFrame) -> DataFrame:
     return genres.select("movie_id", "genre").join(movies.select("movie_id", "title", "popularity"), "movie_id")
 
 
-def counted_rows(ratings: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
+def counted_rows(ratings: DataFrame, movies: DataFrame, genres: DataFrame, hot: DataFrame | None = None
+                 ) -> DataFrame:
     """Non-null ratings of catalogue movies, one row per genre row of the movie."""
-    return rated(ratings).select("user_id", "movie_id", "rating").join(
-        movie_genre_dimension(movies, genres), "movie_id"
-    )
+    facts = rated(ratings).select("user_id", "movie_id", "rating")
+    return split_hot_join(facts, movie_genre_dimension(movies, genres), "movie_id", hot=hot)
 
 
 def genre_user_rating_counts(ratings: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def genre_top_reviewer(ratings: DataFrame, movies: DataFrame, genres: DataFrame,
     ``ties="first"`` keeps the smallest tied user_id (one row per label); ``ties="all"``
     keeps every tied user with their own picks.  Sorted by genre (then user_id).
     """
-    rows = counted_rows(ratings, movies, genres)
+    rows = counted_rows(ratings, movies, genres, hot_keys(rated(ratings), "movie_id"))
     counts = rows.groupBy("genre", "user_id").agg(F.count(F.lit(1)).alias("num_ratings"))
     if ties == "first":
         winners = pick_first(counts, ["genre"], ["user_id", "num_ratings"],
@@ -122,7 +124,7 @@ GENRE_TOP_REVIEWER_ALL_TIES_SQL = _TOP_REVIEWER_BASE + "WHERE rk = 1 ORDER BY ge
 
 def review_details(ratings: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
     """Every rating (null ratings too) with its catalogue movie and each of its genre rows."""
-    return ratings.join(movie_genre_dimension(movies, genres), "movie_id").select(
+    return split_hot_join(ratings, movie_genre_dimension(movies, genres), "movie_id").select(
         "user_id", "movie_id", "rating", "rated_at", "genre", "title", "popularity"
     )
 

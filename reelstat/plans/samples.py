@@ -42,12 +42,12 @@ SELECT s.movie_id, s.genre, r.user_id, r.rating, r.rated_at, r.loaded_at FROM s
 """
 
 
-def genre_rating_rows(genres: DataFrame, ratings: DataFrame, strategy: str = "auto") -> DataFrame:
+def genre_rating_rows(genres: DataFrame, ratings: DataFrame, strategy: str = "split") -> DataFrame:
     """Every genre row paired with every rating of the same movie (null ratings kept).
 
-    ``auto`` leaves the choice to Catalyst and adaptive execution, which splits the
-    partitions of hot movies; see :func:`reelstat.operators.joins.join_with_strategy` for
-    the other strategies (``salted`` spreads hot movies explicitly).
+    ``split`` (default) joins the ratings of hot movies map-side and shuffles the rest;
+    ``auto`` leaves the choice to Catalyst and adaptive execution; see
+    :func:`reelstat.operators.joins.join_with_strategy` for the others.  All give the same rows.
     """
     joined = join_with_strategy(ratings, genres.select("movie_id", "genre"), "movie_id", strategy)
     return joined.select("movie_id", "genre", "user_id", "rating", "rated_at")

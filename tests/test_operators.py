@@ -246,3 +246,17 @@ def test_feed_parsers_classify_every_line(spark):
     got = {r["msg_id"]: r["reason"] for r in feeds.classify_rating_messages(msgs).collect()}
     assert got == {0: None, 1: None, 2: "malformed", 3: "malformed", 4: "malformed", 5: "bad_rating",
                    6: "malformed", 7: "malformed"}
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    # one hot key holds two thirds of the large side; the small side repeats keys
+    large = spark.createDataFrame([(7 if i % 3 else i, i) for i in range(3000)], "k BIGINT, x BIGINT")
+    small = spark.createDataFrame([(7, "a"), (7, "b"), (1, "c"), (999, "d"), (3, "e")], "k BIGINT, tag STRING")
+    hot = joins.hot_keys(large, "k", 0.01)
+    assert [r["k"] for r in hot.collect()] == [7]
+    split = joins.split_hot_join(large, small, "k", hot=hot)
+    plain = large.join(small, "k")
+    assert split.count() == plain.count() == 4002
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    # with no hot keys the split join is the plain join
+    assert joins.split_hot_join(large, small, "k", hot_share=0.9).count() == 4002
