@@ -260,3 +260,32 @@ def test_split_hot_join_equals_plain_join(spark):
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
     # with no hot keys the split join is the plain join
     assert joins.split_hot_join(large, small, "k", hot_share=0.9).count() == 4002
+
+
+def test_sessions_across_partitions_match_a_sequential_pass(spark):
+    from reelstat.operators.sessions import sessionize
+
+    # invented activity: user 1 is heavy and spans every range partition; gaps hit 30 minutes exactly
+    base = dt.datetime(2021, 1, 1, tzinfo=UTC)
+    minutes = [0, 10, 40, 71, 72, 200, 230, 231, 300, 330, 360, 1000, 1001, 1031, 1062]
+    rows = [(1, base + dt.timedelta(minutes=m), float(i % 5 + 1)) for i, m in enumerate(minutes * 20)]
+    rows = [(u, t + dt.timedelta(days=d), r) for d, (u, t, r) in enumerate(rows)]
+    rows += [(2, base + dt.timedelta(minutes=m), 3.0) for m in (0, 31, 61)] + [(3, base, 4.0)]
+    df = spark.createDataFrame(rows, "user_id BIGINT, rated_at TIMESTAMP, rating DOUBLE")
+    got = sorted(tuple(r) for r in sessionize(df, partitions=6).collect())
+
+    expected = []
+    for user in sorted({r[0] for r in rows}):
+        times = sorted((t, r) for u, t, r in rows if u == user)
+        current = [times[0]]
+        for prev, item in zip(times, times[1:]):
+            if (item[0] - prev[0]).total_seconds() > 1800:
+                expected.append((user, current))
+                current = []
+            current.append(item)
+        expected.append((user, current))
+    want = sorted((u, s[0][0].replace(tzinfo=None), s[-1][0].replace(tzinfo=None), len(s), sum(r for _, r in s) / len(s))
+                  for u, s in expected)
+    got = [(u, a.replace(tzinfo=None), b.replace(tzinfo=None), n, avg) for u, a, b, n, avg in got]
+    assert [g[:4] for g in got] == [w[:4] for w in want]
+    assert all(abs(g[4] - w[4]) < 1e-12 for g, w in zip(got, want))
