@@ -289,3 +289,45 @@ def test_sessions_across_partitions_match_a_sequential_pass(spark):
     got = [(u, a.replace(tzinfo=None), b.replace(tzinfo=None), n, avg) for u, a, b, n, avg in got]
     assert [g[:4] for g in got] == [w[:4] for w in want]
     assert all(abs(g[4] - w[4]) < 1e-12 for g, w in zip(got, want))
+
+
+def test_small_relational_helpers(spark):
+    df = spark.createDataFrame(
+        [("a", 1, 1.0), ("a", 1, 3.0), ("a", 2, 5.0), ("b", 3, None), ("b", 3, 2.0)], "g STRING, m INT, v DOUBLE"
+    )
+    means = {r["g"]: (r["avg_rating"], r["num_movies"]) for r in relational.mean_of_means(df, ["g"], ["m"], "v").collect()}
+    assert means == {"a": (3.5, 2), "b": (2.0, 1)}
+    assert {r["g"]: r["num_ratings"] for r in relational.group_count(df, ["g"]).collect()} == {"a": 3, "b": 2}
+    assert [tuple(r) for r in relational.group_min_max(df, ["g"], "v").orderBy("g").collect()] == [
+        ("a", 1.0, 5.0), ("b", 2.0, 2.0)]
+    assert tuple(relational.count_matching(df, F.col("v") >= 3).first()) == (5, 2)
+    assert tuple(relational.first_of(df.where(F.col("m") == 2), ["g", "v"]).first()) == ("a", 5.0)
+    assert [r["m"] for r in relational.first_n(df, 2, ["m", "v"]).collect()] == [1, 1]
+
+
+def test_report_folder_is_never_overwritten(spark, frames):
+    _, genres, ratings = frames
+    path = os.path.join(tempfile.mkdtemp(prefix="report-"), "out")
+    S.write_lines(S.movie_report(genres, ratings), path)
+    back = sorted(r["line"] for r in S.read_report(spark, path).collect())
+    assert back == sorted(r["line"] for r in S.movie_report(genres, ratings).collect())
+    with pytest.raises(Exception):
+        S.write_lines(S.movie_report(genres, ratings), path)
+
+
+def test_catalog_merge_is_idempotent(spark, frames):
+    from reelstat.plans import catalog
+    from reelstat.sources import feeds
+
+    movies, _, _ = frames
+    # invented deliveries: movie 1 updated twice (the later file wins), movie 100 added
+    lines = [("a.csv", 1, dt.datetime(2021, 1, 1, tzinfo=UTC), "1,Old,,,,,,"),
+             ("b.csv", 1, dt.datetime(2021, 2, 1, tzinfo=UTC), '1,"New, title",s,2001-01-01,,1,2,3.5'),
+             ("b.csv", 2, dt.datetime(2021, 2, 1, tzinfo=UTC), "100,Added,,,,,,")]
+    feed = spark.createDataFrame(lines, schemas.MOVIE_FEED)
+    once = catalog.merge_catalog(movies, feeds.parse_movie_feed(feed))
+    twice = catalog.merge_catalog(once, feeds.parse_movie_feed(feed))
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    rows = {r["movie_id"]: r for r in once.collect()}
+    assert len(rows) == 9 and rows[1]["title"] == "New, title" and rows[100]["title"] == "Added"
+    assert rows[2]["updated_at"] is None and rows[1]["popularity"] == 3.5
