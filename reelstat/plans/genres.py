@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.functions.expressions import percentage, utc_month
+from reelstat.functions.expressions import percentage, release_year, utc_month
 from reelstat.operators.joins import split_hot_join
 from reelstat.operators.relational import rated, top_k_per_group
 from reelstat.sources import tables
@@ -188,6 +188,38 @@ SELECT * FROM r WHERE rank <= 10
 """
 
 
+def genre_rating_stats_by_year(ratings: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per (label, release year): mean of the movie means and the number of rated movies' genre rows.
+
+    Like :func:`genre_rating_stats`, split by the catalogue release year, to see whether a
+    genre's reception changes over time.  Movies without a year are left out.
+    """
+    movie_means = rated(ratings).groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
+    dated = movies.select("movie_id", release_year("release_date").alias("year")).where(F.col("year").isNotNull())
+    joined = genres.select("movie_id", "genre").join(dated, "movie_id").join(movie_means, "movie_id")
+    return joined.groupBy("genre", "year").agg(
+        F.avg("movie_mean").alias("avg_rating"), F.count(F.lit(1)).alias("num_movies")
+    )
+
+
+GENRE_RATING_STATS_BY_YEAR_SQL = """
+WITH m AS (SELECT movie_id, avg(rating) AS mean FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id),
+y AS (
+  SELECT movie_id, CASE WHEN regexp_matches(substr(release_date, 1, 4), '^[0-9]{4}$')
+                        THEN CAST(substr(release_date, 1, 4) AS INTEGER) END AS year
+  FROM movies
+)
+SELECT genre, year, avg(mean) AS avg_rating, count(*) AS num_movies
+FROM movie_genres JOIN y USING (movie_id) JOIN m USING (movie_id) WHERE year IS NOT NULL GROUP BY genre, year
+"""
+
+
+def run_genre_rating_stats_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genre_rating_stats_by_year(
+        tables.ratings(spark, data_dir), tables.movies(spark, data_dir), tables.movie_genres(spark, data_dir)
+    )
+
+
 def run_genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_rating_stats(tables.ratings(spark, data_dir), tables.movie_genres(spark, data_dir))
 
