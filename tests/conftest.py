@@ -7,14 +7,10 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
-def local_session(*args, **kwargs):
-    from reelstat.session import local_session as make
-
-    return make(*args, **kwargs)
-
-
 @pytest.fixture(scope="session")
 def spark():
+    from reelstat.session import local_session
+
     session = local_session("reelstat-tests", cores="*", shuffle_partitions=8)
     yield session
     session.stop()
@@ -34,3 +30,12 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    folder = data_root / "odd"
+    if not folder.is_dir():
+        pytest.skip("no odd-row tables next to the scale folders")
+    return str(folder)
