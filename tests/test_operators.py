@@ -331,3 +331,25 @@ def test_catalog_merge_is_idempotent(spark, frames):
     rows = {r["movie_id"]: r for r in once.collect()}
     assert len(rows) == 9 and rows[1]["title"] == "New, title" and rows[100]["title"] == "Added"
     assert rows[2]["updated_at"] is None and rows[1]["popularity"] == 3.5
+
+
+def test_new_message_bridges_stored_sessions(spark):
+    from reelstat.operators.sessions import as_intervals, merge_intervals
+
+    t = dt.datetime(2021, 1, 1, tzinfo=UTC)
+
+    def at(minutes):
+        return t + dt.timedelta(minutes=minutes)
+
+    # invented stored sessions of user 1: [0, 20] and [60, 70]; user 2: [0, 0]
+    stored = spark.createDataFrame(
+        [(1, at(0), at(20), 3, 9.0), (1, at(60), at(70), 2, 4.0), (2, at(0), at(0), 1, 5.0)],
+        "user_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, num_ratings BIGINT, rating_sum DOUBLE",
+    )
+    new = spark.createDataFrame([(1, at(45), 1.0), (1, at(200), 2.0), (2, at(31), 3.0)],
+                                "user_id BIGINT, rated_at TIMESTAMP, rating DOUBLE")
+    got = sorted((r[0], r[1].replace(tzinfo=None), r[2].replace(tzinfo=None), r[3], r[4])
+                 for r in merge_intervals(stored.unionByName(as_intervals(new)), partitions=3).collect())
+    naive = [x.replace(tzinfo=None) for x in (at(0), at(70), at(200), at(31))]
+    assert got == [(1, naive[0], naive[1], 6, 14.0), (1, naive[2], naive[2], 1, 2.0),
+                   (2, naive[0], naive[0], 1, 5.0), (2, naive[3], naive[3], 1, 3.0)]
