@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +47,8 @@ def rating_quantiles_per_genre(ratings: DataFrame, genres: DataFrame, probs: tup
     running = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn(
         "n", F.sum("_c").over(Window.partitionBy("genre"))
     )
-    picks = [F.min(F.when(F.col("_cum") >= F.col("n") * F.lit(p), F.col("rating"))).alias(f"q{i}")
+    # running count >= p * n, compared in decimals so float rounding never moves the rank
+    picks = [F.min(F.when(F.col("_cum") >= F.col("n") * F.lit(Decimal(str(p))), F.col("rating"))).alias(f"q{i}")
              for i, p in enumerate(probs)]
     return running.groupBy("genre").agg(F.max("n").cast("bigint").alias("n"), *picks)
 
@@ -55,6 +58,21 @@ def approx_rating_quantiles_per_genre(ratings: DataFrame, genres: DataFrame) ->
     return q.select("genre", "n", F.col("q0").alias("median"), F.col("q1").alias("p90"))
 
 
+APPROX_RATING_QUANTILES_PER_GENRE_SQL = """
+WITH c AS (
+  SELECT genre, rating, count(*) AS c FROM ratings JOIN movie_genres USING (movie_id)
+  WHERE rating IS NOT NULL GROUP BY genre, rating
+), r AS (
+  SELECT genre, rating, sum(c) OVER (PARTITION BY genre ORDER BY rating ROWS UNBOUNDED PRECEDING) AS cum,
+         sum(c) OVER (PARTITION BY genre) AS n
+  FROM c
+)
+SELECT genre, CAST(max(n) AS BIGINT) AS n, min(rating) FILTER (WHERE cum >= n * 0.5) AS median,
+       min(rating) FILTER (WHERE cum >= n * 0.9) AS p90
+FROM r GROUP BY genre
+"""
+
+
 def approx_top_movies(ratings: DataFrame, k: int = 100) -> DataFrame:
     """The k movies with most rating rows (null ratings and repeats count), largest first."""
     counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_count"))
