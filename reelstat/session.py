@@ -38,7 +38,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     On a cluster the folder must be configured (it has to be visible to every executor), so
     an unset value is an error there rather than a silent fall-back to a machine-local path.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    in_use = spark.sparkContext.getCheckpointDir()
+    if configured and not in_use:
+        # set after start-up: DataFrame.checkpoint() reads the context's folder, so pass it on
+        spark.sparkContext.setCheckpointDir(configured)
+    current = configured or in_use
     if current:
         return current.removeprefix("file:")
     master = spark.sparkContext.master
