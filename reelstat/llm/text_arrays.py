@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstat.session import new_workspace
 from reelstat.sources.tables import read_table
 
 SLICE_BYTES = 4 << 20
@@ -38,6 +39,13 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the shared folder and read back, so that later steps don't recompute it."""
+    folder = new_workspace(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 def text_bytes(text: str | Column) -> Column:
     """The column's UTF-8 bytes, so that tasks need not decode and encode them again."""
     return (F.col(text) if isinstance(text, str) else text).cast("binary")
