@@ -139,7 +139,10 @@ class Encoder:
         return source[np.minimum(np.cumsum(widths), len(source) - 1)]
 
 
-encoder = lru_cache(maxsize=2)(Encoder)
+@lru_cache(maxsize=2)
+def encoder(model: bytes) -> Encoder:
+    """The loaded model, kept from batch to batch."""
+    return Encoder(model)
 
 
 def encode(text: str, model: bytes, begin: bool = True, end: bool = True) -> Column:

@@ -98,7 +98,10 @@ class TokenCounter:
         return sum(map(self.of_word, WORD.findall(plain)))
 
 
-token_counter = lru_cache(maxsize=1)(TokenCounter)
+@lru_cache(maxsize=1)
+def token_counter(model: bytes) -> TokenCounter:
+    """The counter with the words it remembers, kept from batch to batch."""
+    return TokenCounter(model)
 
 
 def token_count(text: str, model: bytes) -> Column:
