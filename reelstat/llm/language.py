@@ -29,7 +29,7 @@ SMOOTHING = 0.1
 UNDETERMINED = "und"
 FOLDS, HELD_OUT_FOLD = 3, 1
 #: Larger slices repeat more words, and each distinct word of a slice is scored once.
-LANGUAGE_SLICE_BYTES = 8 << 20
+LANGUAGE_SLICE_BYTES = 3 << 20
 LETTER = np.isin(np.arange(256), [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)])
 #: Tells pieces that begin a word from the same letters inside one.
 INITIAL = np.uint64(0xA0761D6478BD642F)

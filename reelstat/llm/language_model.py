@@ -35,6 +35,8 @@ NOISE, BATCH, RATE = 100, 1000, 0.05
 #: A word with at least this share of all tokens is looked up in memory; there can't be more of them than its inverse.
 COMMON_SHARE = 1 / 2_000_000
 FOLDS, HELD_OUT_FOLD = 5, 1
+#: Words repeat more in larger slices, which leaves fewer counts to add up.
+COUNTED_BYTES = 3 << 20
 END = np.uint64(0x9F3D2A6C5B41E807)
 
 
@@ -60,7 +62,7 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for data, offsets in slices(batch.column(0), 16 << 20):
+            for data, offsets in slices(batch.column(0), COUNTED_BYTES):
                 found = tokens(data, offsets)
                 yield pa.RecordBatch.from_arrays([pa.array(found.distinct.view(np.int64)), pa.array(np.bincount(found.word, minlength=len(found.distinct)))], ["word", "n"])
 

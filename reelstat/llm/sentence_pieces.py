@@ -125,8 +125,8 @@ class Encoder:
             ]
         )
 
-    def encode(self, texts: list[str], begin: bool, end: bool) -> list[np.ndarray]:
-        return [np.array(ids, "<u4") for ids in self.processor.encode(texts, add_bos=begin, add_eos=end, num_threads=1)]
+    def encode(self, text: str, begin: bool, end: bool) -> np.ndarray:
+        return np.array(self.processor.encode(text, add_bos=begin, add_eos=end), "<u4")
 
     def ends(self, text: str, ids: np.ndarray) -> np.ndarray:
         """Byte offsets in ``text`` at which its pieces end; each begins where the one before ends."""
@@ -152,11 +152,14 @@ def encode(text: str, model: bytes, begin: bool = True, end: bool = True) -> Col
     """
 
     def encoded(column: pa.Array) -> pa.Array:
-        texts = [value or "" for value in column.to_pylist()]
-        loaded = encoder(model)
-        ids = loaded.encode(texts, begin, end)
-        ends = [loaded.ends(text, own).astype("<u4").tobytes() for text, own in zip(texts, ids, strict=True)]
-        return pa.StructArray.from_arrays([pa.array([own.tobytes() for own in ids], pa.binary()), pa.array(ends, pa.binary())], ["ids", "ends"])
+        loaded, packed, ends = encoder(model), [], []
+        # one text at a time: a list of ids takes many times the memory of its packed form
+        for value in column:
+            text = value.as_py() or ""
+            ids = loaded.encode(text, begin, end)
+            packed.append(ids.tobytes())
+            ends.append(loaded.ends(text, ids).astype("<u4").tobytes())
+        return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(ends, pa.binary())], ["ids", "ends"])
 
     return F.arrow_udf(encoded, "struct<ids binary, ends binary>").asNondeterministic()(F.col(text))
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from reelstat.session import new_workspace
 from reelstat.sources.tables import read_table
 
-SLICE_BYTES = 4 << 20
+#: Text that is worked on at once; arrays over it take some fifty times this much memory.
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -99,7 +100,7 @@ class SpanHashes:
 
     def __init__(self, data: np.ndarray):
         if len(self._powers) <= len(data):
-            size = max(len(data) + 1, SLICE_BYTES * 2)
+            size = max(len(data) + 1, SLICE_BYTES * 5 // 4)
             for name, base in (("_powers", _BASE), ("_inverses", _BASE_INVERSE)):
                 table = np.full(size, base, np.uint64)
                 table[0] = 1
