@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelstat.llm.decontamination import benchmark_hits, contaminated
 from reelstat.llm.repetition import passes_rules, repetition
 from reelstat.llm.secrets import masked, with_secrets
-from reelstat.llm.sentence_pieces import decode, encode, model_bytes
+from reelstat.llm.sentence_pieces import encode, model_bytes
 from reelstat.llm.simhash import near_duplicates
 from reelstat.session import new_workspace
 from reelstat.sources.tables import read_table
@@ -70,9 +70,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, the bytes each token covers, and whether decoding gives the text back."""
-    model = model_bytes()
-    coded = docs.select("doc_id", "text", encode("text", model).alias("pieces")).select("doc_id", "text", "pieces.ids", "pieces.ends")
-    coded = coded.withColumn("decoded", decode("ids", model))
+    coded = docs.select("doc_id", "text", encode("text", model_bytes()).alias("pieces")).select("doc_id", "text", "pieces.*")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "ends", same.alias("restored"))
 

@@ -31,6 +31,7 @@ from reelstat.llm.text_arrays import SpanHashes, documents, mix, slices, text_by
 LENGTH = 200
 KEY_BYTES = 32
 BLOCK_TEXTS = 20_000
+ROWS_AT_ONCE = 200
 #: Stands for places before or after a text; equal to nothing.
 OUTSIDE = 256
 
@@ -208,23 +209,27 @@ def repeated_ranges(rows: DataFrame, length: int = LENGTH, key_bytes: int = KEY_
     return found.unionAll(strings.join(twice, "hash").select("row", "begin", (F.col("begin") + length).alias("end")))
 
 
+def _cut_out(data: bytes, ranges: list[dict[str, int]] | None) -> tuple[int, int, bytes]:
+    """Number of bytes in the ranges, of maximal runs of them, and all other bytes."""
+    parts, done, runs = [], 0, 0
+    for begin, end in sorted((own["begin"], min(own["end"], len(data))) for own in ranges or ()):
+        if begin > done or not runs:
+            parts.append(data[done:begin])
+            runs += 1
+        done = max(done, end)
+    kept = b"".join([*parts, data[done:]])
+    return len(data) - len(kept), runs, kept
+
+
 def without_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = LENGTH) -> DataFrame:
     """Per row its id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that are left."""
 
-    def cut(column: pa.Array, ranges: pa.Array) -> pa.Array:
-        removed, spans, kept = [], [], []
-        for data, own in zip(column.to_pylist(), ranges.to_pylist(), strict=True):
-            parts, done, count = [], 0, 0
-            for span in sorted((span["begin"], min(span["end"], len(data))) for span in own or ()):
-                if span[0] > done or not count:
-                    parts.append(data[done : span[0]])
-                    count += 1
-                done = max(done, span[1])
-            parts.append(data[done:])
-            kept.append(b"".join(parts))
-            removed.append(len(data) - len(kept[-1]))
-            spans.append(count)
-        return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], ["n_removed", "n_spans", "kept"])
+    def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, ranges in columns:
+            for start in range(0, len(texts), ROWS_AT_ONCE):
+                found = [_cut_out(data, own) for data, own in zip(texts.slice(start, ROWS_AT_ONCE).to_pylist(), ranges.slice(start, ROWS_AT_ONCE).to_pylist(), strict=True)]
+                fields = [pa.array([own[i] for own in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+                yield pa.StructArray.from_arrays(fields, ["n_removed", "n_spans", "kept"])
 
     keyed = docs.select(F.xxhash64(doc_id, text).alias("row"), F.col(doc_id).alias("id"), F.coalesce(text_bytes(text), F.lit(b"")).alias("text"))
     ranges = repeated_ranges(keyed.select("row", "text"), length).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))

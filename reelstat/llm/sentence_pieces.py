@@ -11,6 +11,7 @@ travels with the tasks, so executors need no copy of it.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from reelstat.llm.text_arrays import documents
 
 MODEL_FILE = "piece_bpe_32k.model"
+ROWS_AT_ONCE = 200
 #: The visible sign that stands for a space in pieces.
 SPACE_MARK = "▁"
 
@@ -145,39 +147,45 @@ def encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
+def _by_rows(column: pa.Array) -> Iterator[pa.Array]:
+    """Short stretches of a column: lists of ids take many times the memory of their packed form."""
+    return (column.slice(start, ROWS_AT_ONCE) for start in range(0, len(column), ROWS_AT_ONCE))
+
+
 def encode(text: str, model: bytes, begin: bool = True, end: bool = True) -> Column:
-    """Struct of ``ids`` and ``ends``, both packed as little-endian unsigned 32-bit integers.
+    """Struct of ``ids`` and ``ends`` and of ``decoded``, the text that the ids stand for.
 
-    Packed, they take four bytes a token on the way through Spark and into files.
+    ``ids`` and ``ends`` are packed as little-endian unsigned 32-bit integers, so they take
+    four bytes a token on the way through Spark and into files.
     """
 
-    def encoded(column: pa.Array) -> pa.Array:
-        loaded, packed, ends = encoder(model), [], []
-        # one text at a time: a list of ids takes many times the memory of its packed form
-        for value in column:
-            text = value.as_py() or ""
-            ids = loaded.encode(text, begin, end)
-            packed.append(ids.tobytes())
-            ends.append(loaded.ends(text, ids).astype("<u4").tobytes())
-        return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(ends, pa.binary())], ["ids", "ends"])
+    def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        loaded = encoder(model)
+        for part in (part for column in columns for part in _by_rows(column)):
+            texts = [value or "" for value in part.to_pylist()]
+            ids = [loaded.encode(value, begin, end) for value in texts]
+            ends = [loaded.ends(value, own).astype("<u4").tobytes() for value, own in zip(texts, ids, strict=True)]
+            decoded = [loaded.processor.decode(own.tolist()) for own in ids]
+            fields = [pa.array([own.tobytes() for own in ids], pa.binary()), pa.array(ends, pa.binary()), pa.array(decoded, pa.string())]
+            yield pa.StructArray.from_arrays(fields, ["ids", "ends", "decoded"])
 
-    return F.arrow_udf(encoded, "struct<ids binary, ends binary>").asNondeterministic()(F.col(text))
+    return F.arrow_udf(encoded, "struct<ids binary, ends binary, decoded string>").asNondeterministic()(F.col(text))
 
 
 def decode(ids: str | Column, model: bytes) -> Column:
-    """Text of packed ids."""
+    """Text of packed ids; null stays null."""
 
-    def decoded(column: pa.Array) -> pa.Array:
+    def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         loaded = encoder(model).processor
-        return pa.array([None if value is None else loaded.decode(np.frombuffer(value, "<u4").tolist()) for value in column.to_pylist()], pa.string())
+        for part in (part for column in columns for part in _by_rows(column)):
+            yield pa.array([None if value is None else loaded.decode(np.frombuffer(value, "<u4").tolist()) for value in part.to_pylist()], pa.string())
 
     return F.arrow_udf(decoded, "string").asNondeterministic()(ids)
 
 
 def encoded_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Per row of ``docs`` its doc_id, token count, and digests of the ids and of the decoded text."""
-    coded = docs.select("doc_id", encode("text", model).alias("pieces")).select("doc_id", "pieces.ids", "pieces.ends")
-    return coded.withColumn("decoded", decode("ids", model)).select(
+    return docs.select("doc_id", encode("text", model).alias("pieces")).select("doc_id", "pieces.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
