@@ -184,8 +184,8 @@ def repeated_ranges(rows: DataFrame, length: int = LENGTH, key_bytes: int = KEY_
     """(row, begin, end) of byte ranges made up of repeated strings; ``rows`` has (row, text)."""
     anchors = rows.mapInArrow(_anchors(length, key_bytes), "row long, place int, key long, around long")
     repeated = anchors.groupBy("key").count().where("count > 1").select("key")
-    shared = written(anchors.join(repeated, "key").groupBy("key", "around", "row", "place").agg(F.count("*").alias("times")), "anchors")
-    alike = shared.groupBy("key", "around").agg(F.sum("times").alias("times"), F.min(F.struct("row", "place")).alias("first"))
+    shared = written(anchors.join(repeated, "key"), "anchors")
+    alike = shared.groupBy("key", "around").agg(F.count("*").alias("times"), F.min(F.struct("row", "place")).alias("first"))
     alike = written(alike, "surroundings")
 
     whole = shared.join(alike.where("times > 1").select("key", "around"), ["key", "around"])
