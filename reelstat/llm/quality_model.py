@@ -26,6 +26,7 @@ SAMPLE_ROWS = 20_000
 WORD_BITS = 15
 FACTORS = 8
 EPOCHS, BATCH, RATE, DECAY = 12, 256, 0.02, 1e-5
+LEAST_STEPS = 200
 FOLDS, HELD_OUT_FOLD = 4, 2
 GOOD_SCORE = 0.7
 
@@ -108,7 +109,8 @@ def fit(labels: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray]], size: in
     share = np.clip(labels.mean(), 0.01, 0.99) if len(labels) else 0.5
     parameters = np.concatenate([np.zeros((size, 1)), random.normal(0, 0.05, (size, FACTORS))], axis=1).astype(np.float32)
     bias, moment, spread, step = float(np.log(share / (1 - share))), np.zeros_like(parameters), np.zeros_like(parameters), 0
-    for _ in range(EPOCHS):
+    # small samples are gone through more often, so that every fit takes enough steps
+    for _ in range(max(EPOCHS, -(-LEAST_STEPS * BATCH // max(len(labels), 1))) if len(labels) else 0):
         order = random.permutation(len(labels))
         for begin in range(0, len(order), BATCH):
             chosen = order[begin : begin + BATCH]
