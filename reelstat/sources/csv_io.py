@@ -30,7 +30,11 @@ ROUND_TRIP_OPTIONS = {
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, mode: str = "PERMISSIVE") -> DataFrame:
     """Typed scan of headerless CSV with quoted commas, doubled quotes and multi-line fields."""
-    return spark.read.schema(schema).options(**ROUND_TRIP_OPTIONS).option("mode", mode).csv(path)
+    reader = spark.read.schema(schema).options(**ROUND_TRIP_OPTIONS).option("mode", mode)
+    if not any(isinstance(field.dataType, T.StringType) for field in schema):
+        # only text can hold line breaks; without it Spark may read one large file in several tasks
+        reader = reader.option("multiLine", "false")
+    return reader.csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
@@ -41,7 +45,7 @@ def read_csv_inferred(spark: SparkSession, path: str, names: Sequence[str]) -> D
 
 def read_csv_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headerless CSV, every column a string (``_c0``, ``_c1``, ...)."""
-    return spark.read.option("header", "false").option("sep", sep).csv(path)
+    return spark.read.options(**ROUND_TRIP_OPTIONS).option("sep", sep).csv(path)
 
 
 def read_delimited_lines(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
