@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelstat.functions.expressions import percentage, release_year, utc_month
 from reelstat.operators.joins import split_hot_join
 from reelstat.operators.relational import rated, top_k_per_group
+from reelstat.session import ensure_checkpoint_dir
 from reelstat.sources import tables
 
 
@@ -104,7 +105,9 @@ GROUP BY 1, 2
 def user_genre_share(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """Per (user, label): ratings in the label and their share of the user's genre-tagged ratings."""
     pairs = genres.select("movie_id", "genre").distinct()
-    per_movie = rated(ratings).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"))
+    ensure_checkpoint_dir(ratings.sparkSession)
+    # used three times below: the ratings are read and counted once
+    per_movie = rated(ratings).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     tagged = pairs.select("movie_id").distinct()
     base = per_movie.join(tagged, "movie_id", "left_semi").groupBy("user_id").agg(F.sum("_n").alias("_base"))
     counts = split_hot_join(per_movie, pairs, "movie_id").groupBy("user_id", "genre").agg(

@@ -71,6 +71,39 @@ FROM t
 """
 
 
+def user_rating_drift(ratings: DataFrame, edge: int = 10) -> DataFrame:
+    """Per user, the mean of their first and last ``edge`` ratings and how far the two lie apart.
+
+    Ratings are ordered by time, then movie, then value.  A user with fewer than ``edge``
+    ratings has both means over all of them; up to twice as many, the two overlap.  Null and
+    NaN ratings are ignored.  Spark keeps at most ``edge`` rows per user and task before it
+    shuffles, so a very active user makes no large group.
+    """
+    rows = rated(ratings).where(~F.isnan("rating")).select("user_id", "rated_at", "movie_id", "rating")
+    order = ("rated_at", "movie_id", "rating")
+    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("num_ratings"))
+    first = top_k_per_group(rows, ["user_id"], [F.asc(c) for c in order], edge)
+    last = top_k_per_group(rows, ["user_id"], [F.desc(c) for c in order], edge)
+    first = first.groupBy("user_id").agg(F.avg("rating").alias("first_avg"))
+    last = last.groupBy("user_id").agg(F.avg("rating").alias("last_avg"))
+    drift = F.round(F.col("last_avg") - F.col("first_avg"), 6).alias("drift")
+    return counts.join(first, "user_id").join(last, "user_id").select("user_id", "num_ratings", "first_avg", "last_avg", drift)
+
+
+USER_RATING_DRIFT_SQL = """
+WITH r AS (
+  SELECT user_id, rating,
+         row_number() OVER (PARTITION BY user_id ORDER BY rated_at, movie_id, rating) AS i,
+         count(*) OVER (PARTITION BY user_id) AS n
+  FROM ratings WHERE rating IS NOT NULL AND NOT isnan(rating)
+), m AS (
+  SELECT user_id, count(*) AS num_ratings, avg(rating) FILTER (i <= 10) AS first_avg, avg(rating) FILTER (i > n - 10) AS last_avg
+  FROM r GROUP BY user_id
+)
+SELECT *, round(last_avg - first_avg, 6) AS drift FROM m
+"""
+
+
 def user_mean_rating(ratings: DataFrame) -> DataFrame:
     """Every user in the history: non-null rating count and mean (null when none)."""
     return ratings.groupBy("user_id").agg(
@@ -203,6 +236,10 @@ def run_pct_users_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFra
     return pct_users_threshold_sweep(tables.ratings(spark, data_dir))
 
 
+def run_user_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_rating_drift(tables.ratings(spark, data_dir))
+
+
 def run_user_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_mean_rating(tables.ratings(spark, data_dir))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.joins import hot_keys, split_hot_join
 from reelstat.operators.relational import best_and_worst, pick_first, rated, rows_at_group_max
+from reelstat.session import ensure_checkpoint_dir
 from reelstat.sources import tables
 
 
@@ -76,6 +77,9 @@ def genre_top_reviewer(ratings: DataFrame, movies: DataFrame, genres: DataFrame,
         winners = rows_at_group_max(counts, ["genre"], "num_ratings")
     else:
         raise ValueError("ties must be 'first' or 'all'")
+    # a few rows per label, used twice below: written once, so the counts aren't taken again
+    ensure_checkpoint_dir(ratings.sparkSession)
+    winners = winners.checkpoint()
     winner_users = winners.select("user_id").distinct()
     winner_rows = (
         rated(ratings)

@@ -68,3 +68,14 @@ def test_csv_input_gives_the_parquet_results(spark, sf001):
         for x, y in zip(a, b):
             assert all(u == v or (isinstance(u, float) and abs(u - v) <= 1e-9 * max(1.0, abs(v)))
                        for u, v in zip(x, y)), (name, x, y)
+
+
+def test_drift_of_short_and_overlapping_histories(spark):
+    from reelstat.plans.ratings import user_rating_drift
+
+    rows = [(1, m, 2.0, m) for m in range(9)] + [(2, m, float(m), m) for m in range(12)] + [(3, 1, 4.0, 1), (3, 1, 2.0, 1)]
+    data = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, t long").selectExpr(
+        "user_id", "movie_id", "rating", "timestamp_seconds(t) AS rated_at"
+    )
+    got = sorted(map(tuple, user_rating_drift(data).collect()))
+    assert got == [(1, 9, 2.0, 2.0, 0.0), (2, 12, 4.5, 6.5, 2.0), (3, 2, 3.0, 3.0, 0.0)]
