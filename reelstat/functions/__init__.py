@@ -7,7 +7,6 @@ from reelstat.functions.expressions import (
     profit_pct,
     release_year,
     utc_date,
-    utc_hour_start,
     utc_month,
     utc_year,
     word_count,
@@ -22,7 +21,6 @@ __all__ = [
     "register_sql_functions",
     "release_year",
     "utc_date",
-    "utc_hour_start",
     "utc_month",
     "utc_year",
     "word_count",

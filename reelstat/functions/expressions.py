@@ -102,12 +102,6 @@ def utc_year(ts: Column | str) -> Column:
     return F.year(utc_date(ts)).cast("int")
 
 
-def utc_hour_start(ts: Column | str) -> Column:
-    """Start of the UTC hour containing a timestamp."""
-    m = _micros(ts)
-    return F.timestamp_micros(m - F.pmod(m, F.lit(MICROS_PER_HOUR)))
-
-
 def hours_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in hours as a double (negative when ``later`` is earlier)."""
     return (_micros(later) - _micros(earlier)).cast("double") / F.lit(float(MICROS_PER_HOUR))

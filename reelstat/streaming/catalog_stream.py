@@ -3,9 +3,9 @@
 Each micro-batch quarantines its rejected lines and writes catalogue version ``batch`` =
 version ``batch - 1`` (or the base catalogue for the first batch) merged with the batch's
 parsed records.  A replayed batch rebuilds the same version from the same predecessor, so
-no delivery is applied twice or skipped across restarts.  Several delivery files in one
-batch are applied together with the same (delivered_at, feed_file, line_no) order that
-applying them one by one would give.
+no delivery is applied twice or skipped across restarts.  Versions keep each record's
+delivery time, file and line, and only a later record replaces it, so the order in which
+delivery files are read does not matter.
 """
 
 from __future__ import annotations
@@ -16,11 +16,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstat import schemas
-from reelstat.plans.catalog import merge_catalog
+from reelstat.plans.catalog import merge_records
 from reelstat.sources.feeds import movie_feed_rejects, parse_movie_feed
 from reelstat.streaming import changelog
 
-CATALOG = T.StructType([*schemas.MOVIES.fields, T.StructField("updated_at", T.TimestampType())])
+CATALOG = T.StructType(
+    [
+        *schemas.MOVIES.fields,
+        T.StructField("updated_at", T.TimestampType()),
+        T.StructField("feed_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+    ]
+)
 FEED_REJECTS = T.StructType(
     [
         T.StructField("feed_file", T.StringType()),
@@ -39,7 +46,7 @@ def _apply_batch(base_movies: DataFrame, root: str):
             previous = base_movies
         else:
             previous = spark.read.schema(CATALOG).parquet(changelog.batch_path(f"{root}/catalog", batch_id - 1))
-        merged = merge_catalog(previous, parse_movie_feed(batch))
+        merged = merge_records(previous, parse_movie_feed(batch))
         changelog.write_batch(merged, f"{root}/catalog", batch_id)
 
     return process
@@ -60,7 +67,7 @@ def current_catalog(spark: SparkSession, root: str, base_movies: DataFrame) -> D
     last = versions.select(F.max("batch")).first()[0]
     if last is None:
         return base_movies.withColumn("updated_at", F.lit(None).cast("timestamp"))
-    return spark.read.schema(CATALOG).parquet(changelog.batch_path(f"{root}/catalog", last))
+    return spark.read.schema(CATALOG).parquet(changelog.batch_path(f"{root}/catalog", last)).drop("feed_file", "line_no")
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
