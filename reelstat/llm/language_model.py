@@ -1,15 +1,15 @@
 """Scores texts with a log-bilinear language model next to plain word frequencies.
 
 Word counts over all training texts give the frequency score.  The neural model predicts the
-most frequent words, the end of a text, and one class for all other words, from the two tokens
-before: it adds up their vectors, each weighted by position, and compares the sum with every
-candidate's vector.  Within the class of other words, frequency decides.  So each text gets a
-true, normalised probability, whatever words it has.
+end of a text and every word with at least ``LEARNED_COUNT`` occurrences from the two tokens
+before: it adds up their vectors, each weighted by position, and compares the sum first with
+the vector of every frequency class, then with the vectors of the words in the token's class.
+The remaining words are a class of their own, within which frequency decides.  So each text
+gets a true, normalised probability, whatever words it has.
 
 The model is trained in numpy by noise-contrastive estimation: it learns to tell real tokens
 from ones drawn by frequency, which needs no normalisation.  Every task trains on its own
-texts from the same start, and the results are averaged by their number of tokens.  When
-scoring, contexts that recur within a slice are normalised once, in one matrix product.
+texts from the same start, and every row of numbers is averaged by how often each task used it.
 
 A-Z count as a-z, words are split at white space, and every text closes with one end token.
 Null texts are empty: their only token is the end.  Words are known by a 64-bit hash.
@@ -18,22 +18,27 @@ Null texts are empty: their only token is the end.  Words are known by a 64-bit
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstat.llm.text_arrays import LOWER, SPACE, SpanHashes, documents, find_words, fold, per_row, slices, text_bytes, written
 
-#: Words that the neural model predicts one by one.
-PREDICTED_WORDS = 1022
+#: Words with so many occurrences have vectors of their own.
+LEARNED_COUNT = 20
 SIZE = 32
-NOISE, BATCH, RATE = 100, 1000, 0.05
-#: A word with at least this share of all tokens is looked up in memory; there can't be more of them than its inverse.
-COMMON_SHARE = 1 / 2_000_000
+NOISE, BATCH, RATE = 100, 1000, 0.1
+#: Tokens that a task mixes at once.
+MIXED_TOKENS = 500_000
+#: Rows of the model that are averaged together.
+BLOCK = 1024
 FOLDS, HELD_OUT_FOLD = 5, 1
 #: Words repeat more in larger slices, which leaves fewer counts to add up.
 COUNTED_BYTES = 3 << 20
@@ -89,107 +94,216 @@ def _lookup(rows: pa.Table) -> Lookup:
     return Lookup(words[order], rows["n"].to_numpy()[order])
 
 
-class Model(NamedTuple):
-    """Vectors of the tokens as context and as candidate, candidates' biases, and position weights.
+class Vocabulary(NamedTuple):
+    """The words the model tells apart, by falling frequency after code 0, which stands for all others.
 
-    The last class stands for all words that aren't predicted one by one.
+    Classes are runs of codes with about equal shares of all tokens, the square root of the
+    number of words at most, so that the mean size of a token's class is that root as well.
     """
 
-    context: np.ndarray
-    candidate: np.ndarray
-    bias: np.ndarray
-    position: np.ndarray
+    words: Lookup
+    #: code of each word by its place in ``words``; the last entry, for place -1, is 0
+    codes: np.ndarray
+    #: share of all tokens that each code has
+    shares: np.ndarray
+    #: first code of each class, and the number of codes
+    edges: np.ndarray
+    #: number of tokens counted
+    total: int
 
     @classmethod
-    def start(cls, shares: np.ndarray) -> Model:
-        random = np.random.default_rng(11)
-        vectors = random.normal(0, 0.1, (2, len(shares), SIZE)).astype(np.float32)
-        return cls(vectors[0], vectors[1], np.log(shares).astype(np.float32), np.ones((2, SIZE), np.float32))
+    def of(cls, words: Lookup, others: float, total: int) -> Vocabulary:
+        order = np.argsort(-words.counts, kind="stable")
+        codes = np.zeros(len(order) + 1, np.int64)
+        codes[order] = np.arange(1, len(order) + 1)
+        weights = words.counts[order] + 0.5
+        run = (np.cumsum(weights) - weights) * np.ceil(np.sqrt(len(order))) // weights.sum()
+        shares = np.r_[others, weights]
+        return cls(words, codes, shares / shares.sum(), np.r_[0, np.flatnonzero(np.diff(run, prepend=-1)) + 1, len(shares)], total)
+
+    @property
+    def end(self) -> int:
+        return int(self.codes[self.words.find(np.array([END]))[0]])
+
+    def encode(self, found: Tokens) -> np.ndarray:
+        return self.codes[self.words.find(found.distinct)][found.word]
+
+    def preceding(self, token: np.ndarray) -> np.ndarray:
+        """The two codes before each one in whole texts; texts are preceded by ends."""
+        padded = np.r_[self.end, self.end, token]
+        before = np.stack([padded[1:-1], padded[:-2]], axis=1)
+        before[before[:, 0] == self.end, 1] = self.end
+        return before
+
+
+class Model:
+    """Rows of numbers: a candidate vector for each class and code, a context vector for each code, two position weights.
+
+    The last number of a candidate is its bias, which the last number of every expected vector, 1, adds.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        shares, edges = vocabulary.shares, vocabulary.edges
+        self.words = len(edges) - 1
+        self.contexts = self.words + len(shares)
+        in_class = np.add.reduceat(shares, edges[:-1])
+        self.class_of = np.repeat(np.arange(self.words), np.diff(edges))
+        #: share of each candidate among those it is compared with
+        self.chances = np.r_[in_class, shares / in_class[self.class_of]]
+        self.rows = np.random.default_rng(11).normal(0, 0.1, (self.contexts + len(shares) + 2, SIZE + 1)).astype(np.float32)
+        self.rows[: self.contexts, -1] = np.log(self.chances)
+        self.rows[-2:] = 1
+        self.squares = np.ones(len(self.rows), np.float32)
 
     def expected(self, before: np.ndarray) -> np.ndarray:
         """Sum of the weighted vectors of each pair of preceding tokens."""
-        return self.context[before[:, 0]] * self.position[0] + self.context[before[:, 1]] * self.position[1]
+        total = self.rows.take(self.contexts + before[:, 0], axis=0) * self.rows[-2] + self.rows.take(self.contexts + before[:, 1], axis=0) * self.rows[-1]
+        total[:, -1] = 1
+        return total
+
+    def _log_totals(self, expected: np.ndarray, first: int, last: int) -> np.ndarray:
+        total, step = np.empty(len(expected), np.float32), max(1, (1 << 22) // (last - first))
+        for i in range(0, len(expected), step):
+            scores = expected[i : i + step] @ self.rows[first:last].T
+            top = scores.max(axis=1, keepdims=True)
+            scores -= top
+            total[i : i + step] = np.log(np.exp(scores, out=scores).sum(axis=1)) + top[:, 0]
+        return total
 
     def log_probabilities(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Natural logarithm of each token's probability after the two tokens ``before`` it."""
-        code, of = np.unique(before[:, 0] * len(self.bias) + before[:, 1], return_inverse=True)
-        expected = self.expected(np.stack([code // len(self.bias), code % len(self.bias)], axis=1))
-        total = np.empty(len(code), np.float32)
-        for i in range(0, len(code), 4096):
-            scores = expected[i : i + 4096] @ self.candidate.T + self.bias
-            top = scores.max(axis=1, keepdims=True)
-            total[i : i + 4096] = np.log(np.exp(scores - top).sum(axis=1)) + top[:, 0]
-        return np.einsum("ij,ij->i", expected[of], self.candidate[token]) + self.bias[token] - total[of]
+        size, edges = len(self.vocabulary.shares), self.vocabulary.edges
+        code, of = np.unique(before[:, 0] * size + before[:, 1], return_inverse=True)
+        expected, own = self.expected(np.stack([code // size, code % size], axis=1)), self.class_of[token]
+        found = np.einsum("ij,ij->i", expected[of], self.rows[own]) - self._log_totals(expected, 0, self.words)[of]
+        for members in grouped(own):
+            first, last = edges[own[members[0]]], edges[own[members[0]] + 1]
+            if last - first > 1:
+                near = expected[of[members]]
+                found[members] += np.einsum("ij,ij->i", near, self.rows[self.words + token[members]]) - self._log_totals(near, self.words + first, self.words + last)
+        return found
 
 
-class Trainer:
-    """Noise-contrastive training with a step size for each number of the model."""
+def grouped(keys: np.ndarray) -> list[np.ndarray]:
+    """Places of each distinct key."""
+    order = np.argsort(keys, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(keys) else []
 
-    def __init__(self, shares: np.ndarray):
-        self.model, self.shares, self.random = Model.start(shares), shares, np.random.default_rng(5)
-        self.seen = 0
-        self.squares = [np.full_like(part, 1e-3) for part in self.model]
 
-    def learn(self, before: np.ndarray, token: np.ndarray) -> None:
+class Trainer:
+    """Noise-contrastive training with a step size for each row of the model."""
+
+    def __init__(self, model: Model, seed: tuple[int, int]):
+        self.model, self.random = model, np.random.default_rng(seed)
+        self.uses = np.zeros(len(model.rows), np.float32)
+        self.seen, self.measured, self.loss = 0, 0, 0.0
+        self.sums = np.r_[0, np.cumsum(model.chances)]
+        self.log_noise = np.log(NOISE * model.chances).astype(np.float32)
+
+    def learn(self, token: np.ndarray) -> None:
+        """One pass over whole texts: the class of each token, and the token within its class."""
+        model, edges = self.model, self.model.vocabulary.edges
+        before, own = model.vocabulary.preceding(token), model.class_of[token]
         self.seen += len(token)
-        order = self.random.permutation(len(token))
-        for begin in range(0, len(order), BATCH):
-            chosen = order[begin : begin + BATCH]
-            self._step(before[chosen], token[chosen], self.random.choice(len(self.shares), NOISE, p=self.shares))
-
-    def _step(self, before: np.ndarray, token: np.ndarray, noise: np.ndarray) -> None:
-        model, log_noise = self.model, np.log(NOISE * self.shares).astype(np.float32)
-        expected = model.expected(before)
-        real = np.einsum("ij,ij->i", expected, model.candidate[token]) + (model.bias - log_noise)[token]
-        drawn = expected @ model.candidate[noise].T + (model.bias - log_noise)[noise]
-        real_error = -1 / (1 + np.exp(np.clip(real, -30, 30)))
-        drawn_error = 1 / (1 + np.exp(-np.clip(drawn, -30, 30)))
-        to_expected = real_error[:, None] * model.candidate[token] + drawn_error @ model.candidate[noise]
-        slopes = [np.zeros_like(part) for part in model]
-        for i in (0, 1):
-            np.add.at(slopes[0], before[:, i], to_expected * model.position[i])
-            slopes[3][i] = (to_expected * model.context[before[:, i]]).sum(axis=0)
-        np.add.at(slopes[1], token, real_error[:, None] * expected)
-        np.add.at(slopes[1], noise, drawn_error.T @ expected)
-        np.add.at(slopes[2], token, real_error)
-        np.add.at(slopes[2], noise, drawn_error.sum(axis=0))
-        for part, slope, squares in zip(model, slopes, self.squares, strict=True):
-            slope /= len(token)
-            squares += slope**2
-            part -= RATE * slope / np.sqrt(squares)
-
-
-def _classes(found: Tokens, predicted: Lookup) -> tuple[np.ndarray, np.ndarray]:
-    """The model's class of each token and of the two before it; texts are preceded by ends."""
-    own = predicted.find(found.distinct)
-    own[own < 0] = len(predicted.words)
-    token, end = own[found.word], int(predicted.find(np.array([END]))[0])
-    before = np.full((len(token), 2), end)
-    for i in (0, 1):
-        same = found.row[i + 1 :] == found.row[: len(found.row) - i - 1]
-        before[i + 1 :, i] = np.where(same, token[: len(token) - i - 1], end)
-    return before, token
-
-
-def fit_model(docs: DataFrame, text: str, predicted: Lookup, shares: np.ndarray) -> Model:
+        mixed = self.random.permutation(len(token))
+        batches = [(mixed[i : i + BATCH], -1) for i in range(0, len(mixed), BATCH)]
+        for members in grouped(own[mixed]):
+            group = own[mixed[members[0]]]
+            if edges[group + 1] - edges[group] > 1:
+                batches += [(mixed[members[i : i + BATCH]], group) for i in range(0, len(members), BATCH)]
+        for turn, i in enumerate(self.random.permutation(len(batches))):
+            chosen, group = batches[i]
+            # one batch in eight is enough for the mean loss
+            measured = turn % 8 == 0
+            self.measured += len(chosen) * measured
+            if group < 0:
+                self._step(before[chosen], own[chosen], 0, model.words, measured)
+            else:
+                self._step(before[chosen], model.words + token[chosen], model.words + edges[group], model.words + edges[group + 1], measured)
+
+    def _step(self, before: np.ndarray, target: np.ndarray, first: int, last: int, measured: bool) -> None:
+        """Tell the real candidates from ones drawn by frequency between ``first`` and ``last``."""
+        model = self.model
+        noise = np.searchsorted(self.sums, self.random.uniform(self.sums[first], self.sums[last], NOISE), side="right") - 1
+        noise = np.clip(noise, first, last - 1)
+        expected, candidate, drawn_candidate = model.expected(before), model.rows.take(target, axis=0), model.rows.take(noise, axis=0)
+        real_error = _chance(np.einsum("ij,ij->i", expected, candidate) - self.log_noise[target]) - 1
+        drawn_error = _chance(expected @ drawn_candidate.T - self.log_noise[noise])
+        if measured:
+            self.loss -= float(np.log(np.maximum(real_error + 1, 1e-7)).sum() + np.log(np.maximum(1 - drawn_error, 1e-7)).sum())
+        to_expected = real_error[:, None] * candidate + drawn_error @ drawn_candidate
+        to_expected[:, -1] = 0
+        contexts, positions = model.contexts + before.T, len(model.rows) - np.array([2, 1])
+        places = np.concatenate([target, noise, *contexts, positions])
+        slopes = [real_error[:, None] * expected, drawn_error.T @ expected, *(to_expected * model.rows[i] for i in positions)]
+        slopes.append(np.stack([(to_expected * model.rows.take(own, axis=0)).sum(axis=0) for own in contexts]))
+        order = np.argsort(places, kind="stable")
+        starts = np.flatnonzero(np.diff(places[order], prepend=-1))
+        moved, slope = places[order[starts]], np.add.reduceat(np.concatenate(slopes).take(order, axis=0), starts, axis=0)
+        self.uses[moved] += np.diff(starts, append=len(order))
+        model.squares[moved] += np.einsum("ij,ij->i", slope, slope) / (SIZE + 1)
+        model.rows[moved] -= slope * (RATE / np.sqrt(model.squares[moved]))[:, None]
+
+
+def _chance(scores: np.ndarray) -> np.ndarray:
+    """Logistic function, in place."""
+    scores *= 0.5
+    np.tanh(scores, out=scores)
+    scores += 1
+    scores *= 0.5
+    return scores
+
+
+def fit_model(docs: DataFrame, text: str, vocabulary: Vocabulary) -> Model:
     """Train on all texts of ``docs``; the averaged numbers of one model reach the driver."""
 
-    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(shares)
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, offsets in slices(batch.column(0)):
-                trainer.learn(*_classes(tokens(data, offsets), predicted))
-        numbers = np.concatenate([part.ravel() for part in trainer.model]).astype(np.float64)
-        if trainer.seen:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(numbers))), pa.array(numbers * trainer.seen), pa.array(np.full(len(numbers), trainer.seen))], ["place", "number", "weight"])
+                yield pa.RecordBatch.from_arrays([pa.array([vocabulary.encode(tokens(data, offsets)).astype(np.int32).tobytes()])], ["tokens"])
 
-    parts = docs.select(text_bytes(text).alias("text")).mapInArrow(trained, "place long, number double, weight long")
-    rows = parts.groupBy("place").agg((F.sum("number") / F.sum("weight")).alias("number")).toArrow()
-    start = Model.start(shares)
-    numbers = np.concatenate([part.ravel() for part in start])
-    numbers[rows["place"].to_numpy()] = rows["number"].to_numpy()
-    ends = np.cumsum([part.size for part in start])[:-1]
-    return Model(*(own.reshape(part.shape) for own, part in zip(np.split(numbers, ends), start, strict=True)))
+    def trained(shared: Broadcast[Model], turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # later tasks of the same process get the same object
+        model, rows, squares = copy(shared.value), shared.value.rows, shared.value.squares
+        model.rows, model.squares = rows.copy(), squares.copy()
+        trainer, waiting = Trainer(model, (turn, TaskContext.get().partitionId())), []
+        for batch in batches:
+            for own in batch.column(0):
+                waiting.append(np.frombuffer(own.as_buffer(), np.int32).astype(np.int64))
+                if sum(map(len, waiting)) >= MIXED_TOKENS:
+                    trainer.learn(np.concatenate(waiting))
+                    waiting = []
+        if waiting:
+            trainer.learn(np.concatenate(waiting))
+        for i in range(0, len(rows) if trainer.seen else 0, BLOCK):
+            own = slice(i, i + BLOCK)
+            use = np.stack([trainer.uses[own], model.squares[own] - squares[own]])
+            # half precision is enough for differences
+            change = (model.rows[own] - rows[own]).astype(np.float16)
+            yield pa.RecordBatch.from_pylist([{"block": i, "uses": use.tobytes(), "change": change.tobytes(), "loss": trainer.loss, "seen": trainer.measured}])
+
+    def averaged(parts: pa.Table) -> pa.Table:
+        total = 0
+        for uses, change in zip(parts["uses"], parts["change"], strict=True):
+            use, growth = np.frombuffer(uses.as_buffer(), np.float32).reshape(2, -1)
+            own = np.frombuffer(change.as_buffer(), np.float16).reshape(len(use), -1)
+            total = total + np.column_stack([own, growth, np.ones_like(use)]).astype(float) * use[:, None]
+        mean = total[:, :-1] / np.maximum(total[:, -1:], 1)
+        loss = sum(parts["loss"].to_pylist()) / sum(parts["seen"].to_pylist())
+        return pa.Table.from_pylist([{"block": parts["block"][0].as_py(), "change": mean.astype(np.float32).tobytes(), "loss": loss}])
+
+    model = Model(vocabulary)
+    texts = docs.select(text_bytes(text).alias("text")).mapInArrow(coded, "tokens binary")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    found = texts.mapInArrow(partial(trained, shared, 0), "block long, uses binary, change binary, loss double, seen long")
+    blocks = found.groupBy("block").applyInArrow(averaged, "block long, change binary, loss double").toArrow()
+    shared.destroy()
+    for block, change in zip(blocks["block"].to_pylist(), blocks["change"], strict=True):
+        own = np.frombuffer(change.as_buffer(), np.float32).reshape(-1, SIZE + 2)
+        model.rows[block : block + len(own)] += own[:, :-1]
+        model.squares[block : block + len(own)] += own[:, -1]
+    return model
 
 
 def text_scores(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -201,13 +315,11 @@ def text_scores(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     counts = written(word_counts(training, text), "word_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     is_end = F.col("word") == int(END.view(np.int64))
-    common = _lookup(counts.where((F.col("n") >= total * COMMON_SHARE) | is_end).toArrow())
-    best = np.lexsort((common.words, -common.counts, common.words != END))[: PREDICTED_WORDS + 1]
-    predicted = Lookup(*(column[np.sort(best)] for column in common)) if total else Lookup(np.array([END]), np.zeros(1, np.int64))
+    learned = _lookup(counts.where((F.col("n") >= LEARNED_COUNT) | is_end).toArrow()) if total else Lookup(np.array([END]), np.zeros(1, np.int64))
     # all other words together, and one unseen word, weigh half a count more each
-    others = total - predicted.counts.sum() + 0.5 * (distinct + 1 - (len(predicted.words) if total else 0))
-    shares = np.r_[predicted.counts + 0.5, others]
-    model = fit_model(training, text, predicted, shares / shares.sum())
+    others = total - learned.counts.sum() + 0.5 * (distinct + 1 - (len(learned.words) if total else 0))
+    vocabulary = Vocabulary.of(learned, others, total)
+    model = fit_model(training, text, vocabulary)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,19 +327,16 @@ def text_scores(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
             for data, offsets in slices(batch.column(2)):
                 texts = len(offsets) - 1
                 found = tokens(data, offsets)
-                before, token = _classes(found, predicted)
-                place = common.find(found.distinct)
-                known = (place >= 0)[found.word]
-                weight = np.log10((common.counts[place] if len(common.words) else 0) + 0.5)[found.word] if total else np.zeros(len(token))
-                other = token == len(predicted.words)
+                token = model.vocabulary.encode(found)
+                known = token > 0
+                weight = np.log10(learned.counts[learned.find(found.distinct)] + 0.5)[found.word]
                 rows = batch.column(0).slice(done, texts)
                 sums = {
                     "n_tokens": per_row(found.row, texts),
-                    "n_known": per_row(found.row[known], texts),
-                    "n_other": per_row(found.row[other], texts),
+                    "n_known": per_row(found.row[known], texts) if total else np.zeros(texts, np.int64),
+                    "n_other": per_row(found.row[~known], texts),
                     "weight": per_row(found.row, texts, np.where(known, weight, 0.0)),
-                    "other_weight": per_row(found.row, texts, np.where(known & other, weight, 0.0)),
-                    "model": per_row(found.row, texts, model.log_probabilities(before, token).astype(float) / np.log(10)),
+                    "model": per_row(found.row, texts, model.log_probabilities(model.vocabulary.preceding(token), token).astype(float) / np.log(10)),
                 }
                 summary = pa.StructArray.from_arrays([pa.array(column) for column in sums.values()], list(sums))
                 yield pa.RecordBatch.from_arrays([rows, rows, batch.column(1).slice(done, texts), summary], names)
@@ -238,12 +347,12 @@ def text_scores(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
                 done += texts
 
     names = ["row", "word", "id", "summary"]
-    summary = "struct<n_tokens: long, n_known: long, n_other: long, weight: double, other_weight: double, model: double>"
+    summary = "struct<n_tokens: long, n_known: long, n_other: long, weight: double, model: double>"
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), text_bytes(text).alias("text"))
     schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("word", T.LongType()), numbered.schema["id"], T.StructField("summary", T.DataType.fromDDL(summary))])
-    # one row for each text, and one for each of its words that is not common
+    # one row for each text, and one for each of its words that is not learned
     rare = numbered.mapInArrow(scored, schema)
-    rare_counts = counts.where(F.col("n") < total * COMMON_SHARE).select(F.col("word").alias("known"), "n")
+    rare_counts = counts.where(F.col("n") < LEARNED_COUNT).select(F.col("word").alias("known"), "n")
     joined = rare.join(rare_counts, (F.col("word") == F.col("known")) & F.col("summary").isNull(), "left")
     weight = F.when(F.col("summary").isNull(), F.log10(F.coalesce("n", F.lit(0)) + 0.5)).otherwise(0.0)
     sums = joined.groupBy("row").agg(F.max("id").alias(doc_id), F.max("summary").alias("own"), F.sum(weight).alias("rare"), F.count("n").alias("n_rare"))
@@ -254,7 +363,7 @@ def text_scores(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
         (F.col("own.n_known") + F.col("n_rare")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("own.weight") + F.col("rare") - F.col("own.n_tokens") * of_all).alias("base_score"),
-        (F.col("own.model") + F.col("own.other_weight") + F.col("rare") - F.col("own.n_other") * of_others).alias("score"),
+        (F.col("own.model") + F.col("rare") - F.col("own.n_other") * of_others).alias("score"),
     )
 
 

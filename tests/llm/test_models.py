@@ -107,6 +107,15 @@ def test_word_frequency_score_is_exact_and_the_model_is_normalised(spark, texts)
     assert text_scores(docs, docs.limit(0)).count() == len(texts)
 
 
+def test_model_predicts_every_word_that_occurs_often_enough(spark):
+    # made-up pairs: each first word foretells the second, and all words are equally frequent
+    pairs = [f"a{i} b{i}" for i in range(1500)]
+    docs = table(spark, [" ".join(pairs[(i * step) % 1500] for i in range(1, 1500)) for step in range(1, 90) if math.gcd(step, 1500) == 1] * 2 + pairs)
+    rows = text_scores(docs.where("n_chars < 20"), docs.where("n_chars > 20")).collect()
+    assert len(rows) == 1500
+    assert np.mean([row.score > row.base_score + 0.5 for row in rows]) > 0.9
+
+
 def test_tokenizer_folder_comes_from_the_environment(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     expected = model_bytes(path)
