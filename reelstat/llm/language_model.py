@@ -8,8 +8,10 @@ The remaining words are a class of their own, within which frequency decides.  S
 gets a true, normalised probability, whatever words it has.
 
 The model is trained in numpy by noise-contrastive estimation: it learns to tell real tokens
-from ones drawn by frequency, which needs no normalisation.  Every task trains on its own
-texts from the same start, and every row of numbers is averaged by how often each task used it.
+from ones drawn by frequency, which needs no normalisation.  Training goes over all texts in
+rounds.  In each round, tasks start from the same numbers and train on equal parts of the
+texts, and every row of numbers is averaged by how often each task used it.  Rounds end when
+the mean loss stops falling.  The size of a part is fixed, so the files' layout has no say.
 
 A-Z count as a-z, words are split at white space, and every text closes with one end token.
 Null texts are empty: their only token is the end.  Words are known by a 64-bit hash.
@@ -24,7 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast, StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,8 +37,10 @@ from reelstat.llm.text_arrays import LOWER, SPACE, SpanHashes, documents, find_w
 LEARNED_COUNT = 20
 SIZE = 32
 NOISE, BATCH, RATE = 100, 1000, 0.1
-#: Tokens that a task mixes at once.
-MIXED_TOKENS = 500_000
+#: Tokens that one task trains on in a round, and those it mixes at once.
+PART_TOKENS, MIXED_TOKENS = 4_000_000, 500_000
+#: Training ends with the first round that lowers the mean loss by a smaller share.
+LEAST_GAIN = 0.01
 #: Rows of the model that are averaged together.
 BLOCK = 1024
 FOLDS, HELD_OUT_FOLD = 5, 1
@@ -293,17 +297,25 @@ def fit_model(docs: DataFrame, text: str, vocabulary: Vocabulary) -> Model:
         loss = sum(parts["loss"].to_pylist()) / sum(parts["seen"].to_pylist())
         return pa.Table.from_pylist([{"block": parts["block"][0].as_py(), "change": mean.astype(np.float32).tobytes(), "loss": loss}])
 
-    model = Model(vocabulary)
-    texts = docs.select(text_bytes(text).alias("text")).mapInArrow(coded, "tokens binary")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    found = texts.mapInArrow(partial(trained, shared, 0), "block long, uses binary, change binary, loss double, seen long")
-    blocks = found.groupBy("block").applyInArrow(averaged, "block long, change binary, loss double").toArrow()
-    shared.destroy()
-    for block, change in zip(blocks["block"].to_pylist(), blocks["change"], strict=True):
-        own = np.frombuffer(change.as_buffer(), np.float32).reshape(-1, SIZE + 2)
-        model.rows[block : block + len(own)] += own[:, :-1]
-        model.squares[block : block + len(own)] += own[:, -1]
-    return model
+    model, turn, last = Model(vocabulary), 0, np.inf
+    parts = int(vocabulary.total // PART_TOKENS) + 1
+    texts = docs.select(text_bytes(text).alias("text")).mapInArrow(coded, "tokens binary").repartition(parts).persist(StorageLevel.DISK_ONLY)
+    try:
+        while True:
+            shared = docs.sparkSession.sparkContext.broadcast(model)
+            found = texts.mapInArrow(partial(trained, shared, turn), "block long, uses binary, change binary, loss double, seen long")
+            blocks = found.groupBy("block").applyInArrow(averaged, "block long, change binary, loss double").toArrow()
+            shared.destroy()
+            for block, change in zip(blocks["block"].to_pylist(), blocks["change"], strict=True):
+                own = np.frombuffer(change.as_buffer(), np.float32).reshape(-1, SIZE + 2)
+                model.rows[block : block + len(own)] += own[:, :-1]
+                model.squares[block : block + len(own)] += own[:, -1]
+            loss = blocks["loss"][0].as_py() if len(blocks) else np.inf
+            if not loss < last * (1 - LEAST_GAIN):
+                return model
+            turn, last = turn + 1, loss
+    finally:
+        texts.unpersist()
 
 
 def text_scores(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -116,6 +116,17 @@ def test_model_predicts_every_word_that_occurs_often_enough(spark):
     assert np.mean([row.score > row.base_score + 0.5 for row in rows]) > 0.9
 
 
+def test_scores_do_not_depend_on_the_number_of_partitions(spark, sf001):
+    docs = read_table(spark, sf001, "documents").select("doc_id", "text")
+    held_out = docs.where("doc_id % 5 = 1")
+    means = []
+    for parts in (2, 50):
+        sums = text_scores(held_out, docs.where("doc_id % 5 <> 1").repartition(parts)).selectExpr("sum(score)", "sum(base_score)", "sum(n_tokens)").first()
+        means.append(sums[0] / sums[2])
+        assert means[-1] > sums[1] / sums[2] + 0.05
+    assert means[0] == pytest.approx(means[1], abs=0.01)
+
+
 def test_tokenizer_folder_comes_from_the_environment(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     expected = model_bytes(path)
