@@ -5,8 +5,8 @@ how often the piece occurs in its texts.  The probability of a word is the sum o
 segmentations, found by a forward pass; a text's is the product over its words.  Single bytes
 are pieces too, so any word has a segmentation.
 
-Words are runs of letters; A-Z count as a-z.  Longer runs are scored in parts of ``MAX_WORD``
-bytes.  A text that is null or has no letter is ``und`` with score zero, as is every text if
+Words are runs of letters of any length; A-Z count as a-z.  Probabilities are kept as logarithms,
+as those of long or unusual words are too small for a float.  A text that is null or has no letter is ``und`` with score zero, as is every text if
 no language was learned.  Rows with null text or language teach nothing.
 """
 
@@ -24,7 +24,6 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from reelstat.llm.sentence_pieces import SPACE_MARK, model_bytes
 from reelstat.llm.text_arrays import LOWER, SpanHashes, documents, find_words, fold, mix, per_row, slices, text_bytes
 
-MAX_WORD = 32
 SMOOTHING = 0.1
 UNDETERMINED = "und"
 FOLDS, HELD_OUT_FOLD = 3, 1
@@ -63,7 +62,7 @@ def letter_pieces(model: bytes) -> Vocabulary:
     for text in texts:
         letters = text.removeprefix(SPACE_MARK)
         raw = letters.encode()
-        if letters.isalpha() and letters == letters.lower() and len(raw) <= MAX_WORD and (len(raw) > 1 or letters != text):
+        if letters.isalpha() and letters == letters.lower() and (len(raw) > 1 or letters != text):
             data = np.frombuffer(raw, np.uint8)
             own = SpanHashes(data).of(np.zeros(1, int), np.array([len(data)]))
             hashes.append(mix(own ^ INITIAL)[0] if letters != text else own[0])
@@ -80,12 +79,6 @@ class DistinctWords:
     def __init__(self, data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary):
         data = LOWER[data]
         row, start, end = find_words(LETTER[data], offsets)
-        parts = -(-(end - start) // MAX_WORD)
-        if (parts > 1).any():
-            part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            row, end = np.repeat(row, parts), np.repeat(end, parts)
-            start = np.repeat(start, parts) + part * MAX_WORD
-            end = np.minimum(end, start + MAX_WORD)
         self.vocabulary, self.row = vocabulary, row
         _, first, self.word = np.unique(SpanHashes(data).of(start, end), return_index=True, return_inverse=True)
         # longest first, so that the words that reach a given length are the first ones
@@ -99,14 +92,23 @@ class DistinctWords:
         renamed[order] = np.arange(len(order))
         self.word = renamed[self.word]
 
-    def pieces(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    def pieces(self) -> Iterator[tuple[int | np.ndarray, int, np.ndarray, np.ndarray]]:
         """(begin, end, word, piece) for each byte range that is a piece in some words.
 
-        Ranges come by their end.  Begin -1 is the mark before a word's first letter.
+        Ranges come by their end.  Begin -1 is the mark before a word's first letter.  Beyond the
+        longest piece's length few words go on, so there, all ranges with one end come at once.
         """
+        longest = self.vocabulary.longest
         for end in range(1, int(self.length.max(initial=0)) + 1):
             words = np.arange(np.searchsorted(-self.length, -end, side="right"))
-            for begin in range(max(0, end - self.vocabulary.longest), end):
+            if end > longest:
+                yield end - 1, end, words, self.data[self.start[words] + end - 1].astype(np.int64)
+                begin, several = np.repeat(np.arange(end - longest, end - 1), len(words)), np.tile(words, longest - 1)
+                found = self.vocabulary.find(self.hashes.of(self.start[several] + begin, self.start[several] + end))
+                known = np.flatnonzero(found >= 0)
+                yield begin[known], end, several[known], found[known]
+                continue
+            for begin in range(end):
                 if end - begin == 1:
                     yield begin, end, words, self.data[self.start[words] + begin].astype(np.int64)
                 else:
@@ -123,12 +125,25 @@ class DistinctWords:
 
     def log_probabilities(self, pieces: np.ndarray) -> np.ndarray:
         """Logarithm of each word's probability under each language (columns of ``pieces``)."""
-        forward = np.zeros((int(self.length.max(initial=0)) + 1, len(self.length), pieces.shape[1]))
-        forward[0] = pieces[256]
+        logs, kept = np.log(pieces), self.vocabulary.longest + 1
+        # only the ends that a piece can still reach back to
+        forward = np.full((kept, len(self.length), pieces.shape[1]), -np.inf)
+        forward[0] = logs[256]
+        total, reached = np.empty(forward.shape[1:]), 0
         for begin, end, words, found in self.pieces():
-            forward[end, words] += pieces[found] * (forward[begin, words] if begin >= 0 else 1)
-        return np.log(forward[self.length, np.arange(len(self.length))])
-
+            own = forward[end % kept]
+            if end > reached:
+                # words that ended before are complete
+                ended = slice(len(words), np.searchsorted(-self.length, -reached, side="right"))
+                total[ended], reached = forward[reached % kept, ended], end
+                own[:] = -np.inf
+            if isinstance(begin, np.ndarray):
+                np.logaddexp.at(own, words, logs[found] + forward[begin % kept, words])
+            else:
+                own[words] = np.logaddexp(own[words], logs[found] + (forward[begin % kept, words] if begin >= 0 else 0))
+        ended = slice(0, np.searchsorted(-self.length, -reached, side="right"))
+        total[ended] = forward[reached % kept, ended]
+        return total
 
 def piece_counts(docs: DataFrame, text: str, language: str, model: bytes) -> DataFrame:
     """(language, piece, occurrences) over all rows with a text and a language."""

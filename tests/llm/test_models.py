@@ -3,16 +3,18 @@
 import math
 import os
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from reelstat.llm.language import fit_languages, language, run_document_languages
+from reelstat.llm.language import INITIAL, DistinctWords, fit_languages, language, letter_pieces, run_document_languages
 from reelstat.llm.language_model import text_scores
 from reelstat.llm.quality_model import FactorisationMachine, Features, fit_quality, quality_score, run_document_quality
 from reelstat.llm.sentence_pieces import CharacterMap, Encoder, decode, encode, model_bytes
+from reelstat.llm.text_arrays import SpanHashes, mix
 from reelstat.llm.token_counts import TokenCounter, as_unigram
 from reelstat.sources.tables import read_table
 from tests.llm.conftest import table
@@ -85,6 +87,29 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert np.mean([row.lang_pred == row.lang for row in rows]) > 0.97
 
 
+def test_word_probabilities_sum_all_segmentations_at_any_length_and_scale():
+    vocabulary = letter_pieces(model_bytes())
+    text = ("the" * 40 + " house " + "ሀ" * 30 + " and").encode()
+    words = DistinctWords(np.frombuffer(text, np.uint8), np.array([0, len(text)]), vocabulary)
+    # probabilities as small as a very large collection gives to what it never saw
+    pieces = np.random.default_rng(2).uniform(1e-14, 1e-12, (vocabulary.size, 2))
+    found = words.log_probabilities(pieces)
+    assert np.isfinite(found).all()
+    for word, place in zip(text.split(), words.word, strict=True):
+        data = np.frombuffer(word, np.uint8)
+        hashes, exact = SpanHashes(data), [[Fraction(pieces[256, i])] for i in (0, 1)]
+        for end in range(1, len(word) + 1):
+            begins = np.arange(end)
+            ids = vocabulary.find(hashes.of(begins, np.full(end, end)))
+            ids[-1] = data[end - 1]
+            initial = vocabulary.find(mix(hashes.of(np.array([0]), np.array([end])) ^ INITIAL))[0]
+            for i, own in enumerate(exact):
+                whole = Fraction(pieces[initial, i]) if initial >= 0 else 0
+                own.append(whole + sum(own[begin] * Fraction(pieces[ids[begin], i]) for begin in begins if ids[begin] >= 0))
+        expected = [math.log(own[-1].numerator) - math.log(own[-1].denominator) for own in exact]
+        assert found[place] == pytest.approx(expected, rel=1e-9)
+
+
 def test_texts_without_letters_are_undetermined(spark):
     docs = table(spark, ["the old house", "das alte Haus", "12 + 3", None, "", "–"], ["en", "de", "en", "de", None, None])
     found = [row[0] for row in docs.orderBy("doc_id").select(language("text", fit_languages(docs)).alias("f")).collect()]
