@@ -141,7 +141,7 @@ def _metadata(columns: tuple[pa.Array, ...], rows: int) -> np.ndarray:
 def fit_quality(
     docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: str = "doc_id", text: str = "text", metadata: tuple[str, ...] = (), sample_rows: int = SAMPLE_ROWS
 ) -> FactorisationMachine:
-    """Learn from the texts of a bounded sample of the labelled rows."""
+    """Learn from one text for each id in a bounded sample of the labelled ones."""
 
     def packed(column: pa.Array, *others: pa.Array) -> pa.Array:
         own, done, parts = _metadata(others, len(column)), 0, []
@@ -157,7 +157,10 @@ def fit_quality(
     sample = known.orderBy(F.xxhash64(doc_id), doc_id).limit(sample_rows)
     pack = F.arrow_udf(packed, "struct<feature binary, value binary>")
     # the sample is bounded, so it goes to the texts and not the texts to it
-    rows = docs.select(doc_id, text, *metadata).join(F.broadcast(sample), doc_id).select("known_label", pack(text_bytes(text), *metadata).alias("found"))
+    found = docs.select(doc_id, text, *metadata).join(F.broadcast(sample), doc_id)
+    # an id may have any number of texts; one of them, the same in every run, stands for it
+    chosen = found.groupBy(doc_id).agg(F.min_by(F.struct("known_label", text, *metadata), F.xxhash64(text, *metadata)).alias("own")).select("own.*")
+    rows = chosen.select("known_label", pack(text_bytes(text), *metadata).alias("found"))
     rows = rows.select("known_label", "found.feature", "found.value").toArrow()
     texts = [
         (np.frombuffer(feature, np.int32), np.frombuffer(value, np.float32))

@@ -75,6 +75,12 @@ def test_quality_model_separates_held_out_texts(spark, sf001):
     assert np.mean([row.predicted == row.quality for row in rows]) > 0.93
 
 
+def test_quality_model_learns_from_one_text_for_each_id(spark, monkeypatch):
+    docs = table(spark, [f"text {i}" for i in range(60)]).withColumn("doc_id", F.least("doc_id", F.lit(2)))
+    monkeypatch.setattr("reelstat.llm.quality_model.fit", lambda known, texts, size: (len(known), len(texts)))
+    assert fit_quality(docs, spark.createDataFrame([(0, 1), (1, 0), (2, 1)], "doc_id long, quality int")) == (3, 3)
+
+
 def test_quality_scores_without_labels_and_for_empty_texts(spark, texts):
     docs = table(spark, texts)
     model = fit_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
