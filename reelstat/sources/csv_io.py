@@ -37,17 +37,76 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, mode: s
     return reader.csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Headerless CSV with types inferred from the data (one extra pass), renamed to ``names``."""
-    df = spark.read.options(**ROUND_TRIP_OPTIONS).option("inferSchema", "true").csv(path)
-    return df.toDF(*names[: len(df.columns)], *df.columns[len(names):])
-
-
 def read_csv_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headerless CSV, every column a string (``_c0``, ``_c1``, ...)."""
     return spark.read.options(**ROUND_TRIP_OPTIONS).option("sep", sep).csv(path)
 
 
+#: Types of columns from narrow to wide, each with the form its values have.
+INFERRED_TYPES = {
+    "int": r"[+-]?[0-9]+",
+    "bigint": r"[+-]?[0-9]+",
+    "double": r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN",
+    "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?",
+}
+
+
+def column_profile(text: DataFrame) -> DataFrame:
+    """One row per column of ``text`` (all strings): position, type, filled and distinct values.
+
+    The type is the first of int, bigint, double, timestamp and string that all filled values fit;
+    a column without any is a string.  Every task reduces its rows to the distinct values of each
+    column with the widest type they need, so a column of few values costs one row a value and task.
+    """
+    widest = F.lit(len(INFERRED_TYPES))
+    for level, (name, form) in reversed(list(enumerate(INFERRED_TYPES.items()))):
+        fits = F.col("value").rlike(f"^({form})$") & ~F.endswith("value", F.lit("\n")) & F.col("value").try_cast(name).isNotNull()
+        widest = F.when(fits, level).otherwise(widest)
+    fields = F.posexplode(F.array(*text.columns).cast("array<string>")).alias("position", "value")
+    # long texts are told apart by their digest
+    values = text.select(fields).groupBy("position", F.md5(F.col("value").cast("binary")).alias("digest")).agg(
+        F.count_if(F.col("value") != "").alias("filled"), F.max(F.when(F.col("value") != "", widest)).alias("level")
+    )
+    names = F.array(*map(F.lit, [*INFERRED_TYPES, "string"]))
+    return values.groupBy("position").agg(
+        F.get(names, F.coalesce(F.max("level"), F.lit(len(INFERRED_TYPES)))).alias("type"),
+        F.sum("filled").alias("filled"),
+        F.count_if(F.col("filled") > 0).alias("distinct_values"),
+    )
+
+
+def with_types(text: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Columns of strings as ``types``; empty fields become null."""
+    return text.select(*(F.when(F.col(name) != "", F.col(name)).try_cast(kind).alias(name) for name, kind in zip(text.columns, types, strict=True)))
+
+
+def read_csv_inferred(spark: SparkSession, path: str, names: Sequence[str] = ()) -> DataFrame:
+    """Headerless CSV with the narrowest types that hold all values, renamed to ``names``.
+
+    This takes a pass of its own over the data.  Empty fields are null.
+    """
+    text = read_csv_strings(spark, path)
+    typed = with_types(text, [row.type for row in sorted(column_profile(text).collect())])
+    return typed.toDF(*names[: len(typed.columns)], *typed.columns[len(names) :])
+
+
+def delivery_profile(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
+    """For each named CSV delivery of unknown layout, its columns' types, filled and distinct values.
+
+    Each file is read as text to find the types, and once more with them: ``filled`` counts the
+    values that arrive in their typed column, so none that the types would lose.
+    The first record decides how many columns a delivery has.
+    """
+    rows = []
+    for name, path in sources.items():
+        text = read_csv_strings(spark, path)
+        found = sorted(column_profile(text).collect())
+        typed = with_types(text, [row.type for row in found])
+        filled = typed.agg(*(F.count(column) for column in typed.columns)).first() if found else ()
+        rows += [(name, row.position, row.type, count, row.distinct_values) for row, count in zip(found, filled, strict=True)]
+    return spark.createDataFrame(rows, "table string, position int, type string, filled bigint, distinct_values bigint")
+
+
 def read_delimited_lines(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Plain text lines split on ``sep`` (no quoting), fields cast to ``schema`` by position.
 
