@@ -1,48 +1,47 @@
 """Scores texts with a log-bilinear language model next to plain word frequencies.
 
-Word counts over all training texts give the frequency score.  The neural model predicts the
-end of a text and every word with at least ``LEARNED_COUNT`` occurrences from the two tokens
-before: it adds up their vectors, each weighted by position, and compares the sum first with
-the vector of every frequency class, then with the vectors of the words in the token's class.
-The remaining words are a class of their own, within which frequency decides.  So each text
-gets a true, normalised probability, whatever words it has.
-
-The model is trained in numpy by noise-contrastive estimation: it learns to tell real tokens
-from ones drawn by frequency, which needs no normalisation.  Training goes over all texts in
-rounds.  In each round, tasks start from the same numbers and train on equal parts of the
-texts, and every row of numbers is averaged by how often each task used it.  Rounds end when
-the mean loss stops falling.  The size of a part is fixed, so the files' layout has no say.
+Word counts over all training texts give the frequency score.  The neural model predicts each
+token from the one before it: the product of a vector for the token before and one for the
+candidate, plus the candidate's bias.  The most frequent words have vectors of their own, and all
+others share a fixed number of vectors by hash.  Among words that share one, frequency
+decides.  So every word has a vector, every text gets a true, normalised probability, and the
+model stays as large on any corpus.
+
+Training needs only how often each pair of codes follows each other.  Spark adds these counts up
+over all texts, in a table of fixed size, so neither the files' layout nor their number has a say.
+The model is fitted to that table in numpy by noise-contrastive estimation: it learns to tell
+real pairs from ones drawn by frequency.  As the table has all pairs, the noise enters by its
+expected counts, and matrix products replace the drawing.
 
 A-Z count as a-z, words are split at white space, and every text closes with one end token.
-Null texts are empty: their only token is the end.  Words are known by a 64-bit hash.
+Null texts are empty: their only token is the end.  Repeated rows count as often as they occur.
+Words are known by a 64-bit hash.  A very long text is worked on as a whole, in some fifty times
+its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from copy import copy
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstat.llm.text_arrays import LOWER, SPACE, SpanHashes, documents, find_words, fold, per_row, slices, text_bytes, written
 
-#: Words with so many occurrences have vectors of their own.
-LEARNED_COUNT = 20
+#: Codes of words: those of the most frequent words, then those that the other words share.
+OWN_CODES, SHARED_CODES = 1536, 512
+CODES = OWN_CODES + SHARED_CODES
 SIZE = 32
-NOISE, BATCH, RATE = 100, 1000, 0.1
-#: Tokens that one task trains on in a round, and those it mixes at once.
-PART_TOKENS, MIXED_TOKENS = 4_000_000, 500_000
-#: Training ends with the first round that lowers the mean loss by a smaller share.
-LEAST_GAIN = 0.01
-#: Rows of the model that are averaged together.
-BLOCK = 1024
+#: Noise pairs for each real one, passes over the table, and rows of it that are used at once.
+NOISE, PASSES, ROWS_AT_ONCE = 20, 20, 256
+#: Step size, and made-up pairs for each row.
+RATE, PRIOR = 0.05, 100
+#: Words with at least this share of all tokens, five million at most, are known to every task.
+COMMON_SHARE = 2e-7
 FOLDS, HELD_OUT_FOLD = 5, 1
 #: Words repeat more in larger slices, which leaves fewer counts to add up.
 COUNTED_BYTES = 3 << 20
@@ -98,287 +97,155 @@ def _lookup(rows: pa.Table) -> Lookup:
     return Lookup(words[order], rows["n"].to_numpy()[order])
 
 
-class Vocabulary(NamedTuple):
-    """The words the model tells apart, by falling frequency after code 0, which stands for all others.
+def codes(words: np.ndarray, frequent: Lookup) -> np.ndarray:
+    """Code of each word: its place among the frequent words, or one shared by hash."""
+    place = frequent.find(words)
+    return np.where(place < 0, OWN_CODES + (words % np.uint64(SHARED_CODES)).astype(np.int64), place)
 
-    Classes are runs of codes with about equal shares of all tokens, the square root of the
-    number of words at most, so that the mean size of a token's class is that root as well.
-    """
 
-    words: Lookup
-    #: code of each word by its place in ``words``; the last entry, for place -1, is 0
-    codes: np.ndarray
-    #: share of all tokens that each code has
-    shares: np.ndarray
-    #: first code of each class, and the number of codes
-    edges: np.ndarray
-    #: number of tokens counted
-    total: int
-
-    @classmethod
-    def of(cls, words: Lookup, others: float, total: int) -> Vocabulary:
-        order = np.argsort(-words.counts, kind="stable")
-        codes = np.zeros(len(order) + 1, np.int64)
-        codes[order] = np.arange(1, len(order) + 1)
-        weights = words.counts[order] + 0.5
-        run = (np.cumsum(weights) - weights) * np.ceil(np.sqrt(len(order))) // weights.sum()
-        shares = np.r_[others, weights]
-        return cls(words, codes, shares / shares.sum(), np.r_[0, np.flatnonzero(np.diff(run, prepend=-1)) + 1, len(shares)], total)
-
-    @property
-    def end(self) -> int:
-        return int(self.codes[self.words.find(np.array([END]))[0]])
-
-    def encode(self, found: Tokens) -> np.ndarray:
-        return self.codes[self.words.find(found.distinct)][found.word]
-
-    def preceding(self, token: np.ndarray) -> np.ndarray:
-        """The two codes before each one in whole texts; texts are preceded by ends."""
-        padded = np.r_[self.end, self.end, token]
-        before = np.stack([padded[1:-1], padded[:-2]], axis=1)
-        before[before[:, 0] == self.end, 1] = self.end
-        return before
-
-
-class Model:
-    """Rows of numbers: a candidate vector for each class and code, a context vector for each code, two position weights.
-
-    The last number of a candidate is its bias, which the last number of every expected vector, 1, adds.
-    """
+def pairs(found: Tokens, frequent: Lookup) -> np.ndarray:
+    """Place in the table of each token and the one before it; texts are preceded by an end."""
+    code = codes(found.distinct, frequent)[found.word]
+    end = codes(np.array([END]), frequent)
+    return np.append(end, code[:-1]) * CODES + code
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        shares, edges = vocabulary.shares, vocabulary.edges
-        self.words = len(edges) - 1
-        self.contexts = self.words + len(shares)
-        in_class = np.add.reduceat(shares, edges[:-1])
-        self.class_of = np.repeat(np.arange(self.words), np.diff(edges))
-        #: share of each candidate among those it is compared with
-        self.chances = np.r_[in_class, shares / in_class[self.class_of]]
-        self.rows = np.random.default_rng(11).normal(0, 0.1, (self.contexts + len(shares) + 2, SIZE + 1)).astype(np.float32)
-        self.rows[: self.contexts, -1] = np.log(self.chances)
-        self.rows[-2:] = 1
-        self.squares = np.ones(len(self.rows), np.float32)
-
-    def expected(self, before: np.ndarray) -> np.ndarray:
-        """Sum of the weighted vectors of each pair of preceding tokens."""
-        total = self.rows.take(self.contexts + before[:, 0], axis=0) * self.rows[-2] + self.rows.take(self.contexts + before[:, 1], axis=0) * self.rows[-1]
-        total[:, -1] = 1
-        return total
-
-    def _log_totals(self, expected: np.ndarray, first: int, last: int) -> np.ndarray:
-        total, step = np.empty(len(expected), np.float32), max(1, (1 << 22) // (last - first))
-        for i in range(0, len(expected), step):
-            scores = expected[i : i + step] @ self.rows[first:last].T
-            top = scores.max(axis=1, keepdims=True)
-            scores -= top
-            total[i : i + step] = np.log(np.exp(scores, out=scores).sum(axis=1)) + top[:, 0]
-        return total
-
-    def log_probabilities(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each token's probability after the two tokens ``before`` it."""
-        size, edges = len(self.vocabulary.shares), self.vocabulary.edges
-        code, of = np.unique(before[:, 0] * size + before[:, 1], return_inverse=True)
-        expected, own = self.expected(np.stack([code // size, code % size], axis=1)), self.class_of[token]
-        found = np.einsum("ij,ij->i", expected[of], self.rows[own]) - self._log_totals(expected, 0, self.words)[of]
-        for members in grouped(own):
-            first, last = edges[own[members[0]]], edges[own[members[0]] + 1]
-            if last - first > 1:
-                near = expected[of[members]]
-                found[members] += np.einsum("ij,ij->i", near, self.rows[self.words + token[members]]) - self._log_totals(near, self.words + first, self.words + last)
-        return found
-
-
-def grouped(keys: np.ndarray) -> list[np.ndarray]:
-    """Places of each distinct key."""
-    order = np.argsort(keys, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(keys) else []
-
-
-class Trainer:
-    """Noise-contrastive training with a step size for each row of the model."""
-
-    def __init__(self, model: Model, seed: tuple[int, int]):
-        self.model, self.random = model, np.random.default_rng(seed)
-        self.uses = np.zeros(len(model.rows), np.float32)
-        self.seen, self.measured, self.loss = 0, 0, 0.0
-        self.sums = np.r_[0, np.cumsum(model.chances)]
-        self.log_noise = np.log(NOISE * model.chances).astype(np.float32)
-
-    def learn(self, token: np.ndarray) -> None:
-        """One pass over whole texts: the class of each token, and the token within its class."""
-        model, edges = self.model, self.model.vocabulary.edges
-        before, own = model.vocabulary.preceding(token), model.class_of[token]
-        self.seen += len(token)
-        mixed = self.random.permutation(len(token))
-        batches = [(mixed[i : i + BATCH], -1) for i in range(0, len(mixed), BATCH)]
-        for members in grouped(own[mixed]):
-            group = own[mixed[members[0]]]
-            if edges[group + 1] - edges[group] > 1:
-                batches += [(mixed[members[i : i + BATCH]], group) for i in range(0, len(members), BATCH)]
-        for turn, i in enumerate(self.random.permutation(len(batches))):
-            chosen, group = batches[i]
-            # one batch in eight is enough for the mean loss
-            measured = turn % 8 == 0
-            self.measured += len(chosen) * measured
-            if group < 0:
-                self._step(before[chosen], own[chosen], 0, model.words, measured)
-            else:
-                self._step(before[chosen], model.words + token[chosen], model.words + edges[group], model.words + edges[group + 1], measured)
-
-    def _step(self, before: np.ndarray, target: np.ndarray, first: int, last: int, measured: bool) -> None:
-        """Tell the real candidates from ones drawn by frequency between ``first`` and ``last``."""
-        model = self.model
-        noise = np.searchsorted(self.sums, self.random.uniform(self.sums[first], self.sums[last], NOISE), side="right") - 1
-        noise = np.clip(noise, first, last - 1)
-        expected, candidate, drawn_candidate = model.expected(before), model.rows.take(target, axis=0), model.rows.take(noise, axis=0)
-        real_error = _chance(np.einsum("ij,ij->i", expected, candidate) - self.log_noise[target]) - 1
-        drawn_error = _chance(expected @ drawn_candidate.T - self.log_noise[noise])
-        if measured:
-            self.loss -= float(np.log(np.maximum(real_error + 1, 1e-7)).sum() + np.log(np.maximum(1 - drawn_error, 1e-7)).sum())
-        to_expected = real_error[:, None] * candidate + drawn_error @ drawn_candidate
-        to_expected[:, -1] = 0
-        contexts, positions = model.contexts + before.T, len(model.rows) - np.array([2, 1])
-        places = np.concatenate([target, noise, *contexts, positions])
-        slopes = [real_error[:, None] * expected, drawn_error.T @ expected, *(to_expected * model.rows[i] for i in positions)]
-        slopes.append(np.stack([(to_expected * model.rows.take(own, axis=0)).sum(axis=0) for own in contexts]))
-        order = np.argsort(places, kind="stable")
-        starts = np.flatnonzero(np.diff(places[order], prepend=-1))
-        moved, slope = places[order[starts]], np.add.reduceat(np.concatenate(slopes).take(order, axis=0), starts, axis=0)
-        self.uses[moved] += np.diff(starts, append=len(order))
-        model.squares[moved] += np.einsum("ij,ij->i", slope, slope) / (SIZE + 1)
-        model.rows[moved] -= slope * (RATE / np.sqrt(model.squares[moved]))[:, None]
-
-
-def _chance(scores: np.ndarray) -> np.ndarray:
-    """Logistic function, in place."""
-    scores *= 0.5
-    np.tanh(scores, out=scores)
-    scores += 1
-    scores *= 0.5
-    return scores
-
-
-def fit_model(docs: DataFrame, text: str, vocabulary: Vocabulary) -> Model:
-    """Train on all texts of ``docs``; the averaged numbers of one model reach the driver."""
-
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for data, offsets in slices(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array([vocabulary.encode(tokens(data, offsets)).astype(np.int32).tobytes()])], ["tokens"])
-
-    def trained(shared: Broadcast[Model], turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # later tasks of the same process get the same object
-        model, rows, squares = copy(shared.value), shared.value.rows, shared.value.squares
-        model.rows, model.squares = rows.copy(), squares.copy()
-        trainer, waiting = Trainer(model, (turn, TaskContext.get().partitionId())), []
+
+def pair_counts(docs: DataFrame, text: str, frequent: Lookup) -> np.ndarray:
+    """How often each code (column) follows each other one (row) in all texts."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CODES * CODES, np.int64)
         for batch in batches:
-            for own in batch.column(0):
-                waiting.append(np.frombuffer(own.as_buffer(), np.int32).astype(np.int64))
-                if sum(map(len, waiting)) >= MIXED_TOKENS:
-                    trainer.learn(np.concatenate(waiting))
-                    waiting = []
-        if waiting:
-            trainer.learn(np.concatenate(waiting))
-        for i in range(0, len(rows) if trainer.seen else 0, BLOCK):
-            own = slice(i, i + BLOCK)
-            use = np.stack([trainer.uses[own], model.squares[own] - squares[own]])
-            # half precision is enough for differences
-            change = (model.rows[own] - rows[own]).astype(np.float16)
-            yield pa.RecordBatch.from_pylist([{"block": i, "uses": use.tobytes(), "change": change.tobytes(), "loss": trainer.loss, "seen": trainer.measured}])
-
-    def averaged(parts: pa.Table) -> pa.Table:
-        total = 0
-        for uses, change in zip(parts["uses"], parts["change"], strict=True):
-            use, growth = np.frombuffer(uses.as_buffer(), np.float32).reshape(2, -1)
-            own = np.frombuffer(change.as_buffer(), np.float16).reshape(len(use), -1)
-            total = total + np.column_stack([own, growth, np.ones_like(use)]).astype(float) * use[:, None]
-        mean = total[:, :-1] / np.maximum(total[:, -1:], 1)
-        loss = sum(parts["loss"].to_pylist()) / sum(parts["seen"].to_pylist())
-        return pa.Table.from_pylist([{"block": parts["block"][0].as_py(), "change": mean.astype(np.float32).tobytes(), "loss": loss}])
-
-    model, turn, last = Model(vocabulary), 0, np.inf
-    parts = int(vocabulary.total // PART_TOKENS) + 1
-    texts = docs.select(text_bytes(text).alias("text")).mapInArrow(coded, "tokens binary").repartition(parts).persist(StorageLevel.DISK_ONLY)
-    try:
-        while True:
-            shared = docs.sparkSession.sparkContext.broadcast(model)
-            found = texts.mapInArrow(partial(trained, shared, turn), "block long, uses binary, change binary, loss double, seen long")
-            blocks = found.groupBy("block").applyInArrow(averaged, "block long, change binary, loss double").toArrow()
-            shared.destroy()
-            for block, change in zip(blocks["block"].to_pylist(), blocks["change"], strict=True):
-                own = np.frombuffer(change.as_buffer(), np.float32).reshape(-1, SIZE + 2)
-                model.rows[block : block + len(own)] += own[:, :-1]
-                model.squares[block : block + len(own)] += own[:, -1]
-            loss = blocks["loss"][0].as_py() if len(blocks) else np.inf
-            if not loss < last * (1 - LEAST_GAIN):
-                return model
-            turn, last = turn + 1, loss
-    finally:
-        texts.unpersist()
+            for data, offsets in slices(batch.column(0), COUNTED_BYTES):
+                total += np.bincount(pairs(tokens(data, offsets), frequent), minlength=len(total))
+        filled = np.flatnonzero(total)
+        for i in range(0, len(filled), 1 << 16):
+            own = filled[i : i + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array(total[own])], ["pair", "n"])
+
+    found = docs.select(text_bytes(text).alias("text")).mapInArrow(counted, "pair int, n long").groupBy("pair").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    table = np.zeros(CODES * CODES, np.float32)
+    table[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return table.reshape(CODES, CODES)
+
+
+class Model(NamedTuple):
+    """Vectors of the codes as the token before and as the candidate, and the candidates' biases."""
+
+    before: np.ndarray
+    candidate: np.ndarray
+    bias: np.ndarray
+
+    def log_probabilities(self) -> np.ndarray:
+        """Natural logarithm of each code's probability (column) after each other one (row)."""
+        scores = self.before @ self.candidate.T + self.bias
+        top = scores.max(axis=1, keepdims=True)
+        return scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
+
+
+def fit_model(counts: np.ndarray, weights: np.ndarray) -> Model:
+    """Noise-contrastive estimation on a table of pair counts; ``weights`` of the codes give the noise.
+
+    Every row also gets ``PRIOR`` made-up pairs spread like the noise, so that what follows a rare
+    code is judged by frequency until the counts say otherwise.
+    """
+    random = np.random.default_rng(11)
+    shares = (weights / weights.sum()).astype(np.float32)
+    model = Model(*(random.normal(0, 0.1, (CODES, SIZE)).astype(np.float32) for _ in range(2)), np.log(shares))
+    means, squares = [np.zeros_like(part) for part in model], [np.zeros_like(part) for part in model]
+    for _ in range(PASSES):
+        for rows in np.split(random.permutation(CODES), CODES // ROWS_AT_ONCE):
+            real = counts[rows] + PRIOR * shares
+            seen = real.sum(axis=1, keepdims=True)
+            chance = 1 / (1 + np.exp(np.log(NOISE * shares) - model.before[rows] @ model.candidate.T - model.bias))
+            error = real * (1 - chance) - NOISE * seen * shares * chance
+            slopes = error @ model.candidate / seen, error.T @ model.before[rows] / seen.sum(), error.sum(axis=0) / seen.sum()
+            # each number moves by its mean slope over the slope's usual size
+            for part, mean, square, slope, own, least in zip(model, means, squares, slopes, (rows, slice(None), slice(None)), (1e-4, 1e-6, 1e-6), strict=True):
+                mean[own] += 0.1 * (slope - mean[own])
+                square[own] += 0.01 * (slope * slope - square[own])
+                part[own] += RATE * mean[own] / (np.sqrt(square[own]) + least)
+    return model
 
 
 def text_scores(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs`` its id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Both scores are decimal logarithms of the whole text's probability: by word frequency,
-    with half a count added to every word and to one unseen word, and by the model.
+    with half a count added to every word and to one unseen word, and by the model, with the
+    same for each code.
     """
     counts = written(word_counts(training, text), "word_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_end = F.col("word") == int(END.view(np.int64))
-    learned = _lookup(counts.where((F.col("n") >= LEARNED_COUNT) | is_end).toArrow()) if total else Lookup(np.array([END]), np.zeros(1, np.int64))
-    # all other words together, and one unseen word, weigh half a count more each
-    others = total - learned.counts.sum() + 0.5 * (distinct + 1 - (len(learned.words) if total else 0))
-    vocabulary = Vocabulary.of(learned, others, total)
-    model = fit_model(training, text, vocabulary)
+    frequent = _lookup(counts.sort(F.desc("n"), "word").limit(OWN_CODES).toArrow())
+    common = _lookup(counts.where(F.col("n") >= total * COMMON_SHARE).toArrow())
+    table = pair_counts(training, text, frequent)
+    weights = table.sum(axis=0, dtype=float) + 0.5 + 0.5 * _words_by_code(counts, frequent)
+    model = fit_model(table, weights)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # without the weight of the word itself, which is added for common and other words alike
+        chances = ((model.log_probabilities() - np.log(weights)) / np.log(10)).ravel()
         for batch in batches:
             done = 0
             for data, offsets in slices(batch.column(2)):
                 texts = len(offsets) - 1
                 found = tokens(data, offsets)
-                token = model.vocabulary.encode(found)
-                known = token > 0
-                weight = np.log10(learned.counts[learned.find(found.distinct)] + 0.5)[found.word]
+                place = common.find(found.distinct)
+                known = place[found.word] >= 0
+                weight = np.log10(np.append(common.counts, 1)[place] + 0.5)[found.word]
                 rows = batch.column(0).slice(done, texts)
                 sums = {
                     "n_tokens": per_row(found.row, texts),
-                    "n_known": per_row(found.row[known], texts) if total else np.zeros(texts, np.int64),
-                    "n_other": per_row(found.row[~known], texts),
+                    "n_known": per_row(found.row[known], texts),
                     "weight": per_row(found.row, texts, np.where(known, weight, 0.0)),
-                    "model": per_row(found.row, texts, model.log_probabilities(model.vocabulary.preceding(token), token).astype(float) / np.log(10)),
+                    "model": per_row(found.row, texts, chances[pairs(found, frequent)]),
                 }
                 summary = pa.StructArray.from_arrays([pa.array(column) for column in sums.values()], list(sums))
-                yield pa.RecordBatch.from_arrays([rows, rows, batch.column(1).slice(done, texts), summary], names)
-                rare = np.flatnonzero(~known)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.take(pa.array(found.row[rare])), pa.array(found.distinct[found.word[rare]].view(np.int64)), pa.nulls(len(rare), batch.column(1).type), pa.nulls(len(rare), summary.type)], names
-                )
+                yield pa.RecordBatch.from_arrays([rows, rows, pa.nulls(texts, pa.int64()), batch.column(1).slice(done, texts), summary], names)
+                rare, times = np.unique(found.row[~known] * len(found.distinct) + found.word[~known], return_counts=True)
+                row, word = np.divmod(rare, max(len(found.distinct), 1))
+                others = [rows.take(pa.array(row)), pa.array(found.distinct[word].view(np.int64)), pa.array(times), pa.nulls(len(rare), batch.column(1).type), pa.nulls(len(rare), summary.type)]
+                yield pa.RecordBatch.from_arrays(others, names)
                 done += texts
 
-    names = ["row", "word", "id", "summary"]
-    summary = "struct<n_tokens: long, n_known: long, n_other: long, weight: double, model: double>"
+    names = ["row", "word", "times", "id", "summary"]
+    summary = "struct<n_tokens: long, n_known: long, weight: double, model: double>"
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), text_bytes(text).alias("text"))
-    schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("word", T.LongType()), numbered.schema["id"], T.StructField("summary", T.DataType.fromDDL(summary))])
-    # one row for each text, and one for each of its words that is not learned
-    rare = numbered.mapInArrow(scored, schema)
-    rare_counts = counts.where(F.col("n") < LEARNED_COUNT).select(F.col("word").alias("known"), "n")
-    joined = rare.join(rare_counts, (F.col("word") == F.col("known")) & F.col("summary").isNull(), "left")
-    weight = F.when(F.col("summary").isNull(), F.log10(F.coalesce("n", F.lit(0)) + 0.5)).otherwise(0.0)
-    sums = joined.groupBy("row").agg(F.max("id").alias(doc_id), F.max("summary").alias("own"), F.sum(weight).alias("rare"), F.count("n").alias("n_rare"))
-    of_all, of_others = float(np.log10(total + 0.5 * (distinct + 1))), float(np.log10(others))
+    numbers = [T.StructField(name, T.LongType()) for name in names[:3]]
+    # one row for each text, and one for each of its words that is not common
+    found = numbered.mapInArrow(scored, T.StructType([*numbers, numbered.schema["id"], T.StructField("summary", T.DataType.fromDDL(summary))]))
+    rare_counts = counts.where(F.col("n") < total * COMMON_SHARE).select(F.col("word").alias("known"), "n")
+    joined = found.join(rare_counts, (F.col("word") == F.col("known")) & F.col("times").isNotNull(), "left")
+    weight = F.coalesce(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5), F.lit(0.0))
+    n_rare = F.coalesce(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))), F.lit(0))
+    sums = joined.groupBy("row").agg(F.max("id").alias(doc_id), F.max("summary").alias("own"), F.sum(weight).alias("rare"), n_rare.alias("n_rare"))
+    of_all = float(np.log10(total + 0.5 * (distinct + 1)))
     return sums.select(
         doc_id,
         "own.n_tokens",
         (F.col("own.n_known") + F.col("n_rare")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("own.weight") + F.col("rare") - F.col("own.n_tokens") * of_all).alias("base_score"),
-        (F.col("own.model") + F.col("rare") - F.col("own.n_other") * of_others).alias("score"),
+        (F.col("own.model") + F.col("own.weight") + F.col("rare")).alias("score"),
     )
 
 
+def _words_by_code(counts: DataFrame, frequent: Lookup) -> np.ndarray:
+    """Number of distinct words that have each code."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CODES, np.int64)
+        for batch in batches:
+            total += np.bincount(codes(batch.column(0).to_numpy().view(np.uint64), frequent), minlength=CODES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CODES)), pa.array(total)], ["code", "n"])
+
+    found = counts.select("word").mapInArrow(counted, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(CODES)
+    total[found["code"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
 def run_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a model of four fifths of them."""
     docs = documents(spark, data_dir)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from reelstat.llm import language_model
 from reelstat.llm.language import INITIAL, DistinctWords, fit_languages, language, letter_pieces, run_document_languages
 from reelstat.llm.language_model import text_scores
 from reelstat.llm.quality_model import FactorisationMachine, Features, fit_quality, quality_score, run_document_quality
@@ -162,3 +163,23 @@ def test_tokenizer_folder_comes_from_the_environment(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     expected = model_bytes(path)
     assert model_bytes() == expected
+
+
+def test_probabilities_of_all_words_add_up_to_one():
+    """Over the codes after any other one, and over the words that share a code."""
+    rng = np.random.default_rng(3)
+    counts = rng.poisson(0.01, (language_model.CODES, language_model.CODES)).astype(np.float32)
+    words = rng.integers(1, 9, language_model.CODES)
+    weights = counts.sum(axis=0) + 0.5 * words + 0.5
+    chances = np.exp(language_model.fit_model(counts, weights).log_probabilities())
+    assert chances.sum(axis=1) == pytest.approx(1, abs=1e-4)
+    # each code's words have half a count more than they occur, and so has one unseen word
+    assert (chances / weights) @ (counts.sum(axis=0) + 0.5 * words + 0.5) == pytest.approx(1, abs=1e-4)
+
+
+def test_codes_count_every_word_once(spark, texts):
+    counts = language_model.word_counts(table(spark, texts))
+    frequent = language_model._lookup(counts.sort(F.desc("n")).limit(5).toArrow())
+    assert language_model._words_by_code(counts, frequent).sum() == counts.count()
+    table_of_pairs = language_model.pair_counts(table(spark, texts), "text", frequent)
+    assert table_of_pairs.sum() == counts.agg(F.sum("n")).first()[0]
