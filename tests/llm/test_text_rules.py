@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from reelstat.llm import secrets
 from reelstat.llm.decontamination import benchmark_hits
 from reelstat.llm.repetition import longest_repeats, repetition
 from reelstat.llm.secrets import masked, with_secrets
@@ -59,6 +60,47 @@ def test_secrets_stand_alone_or_need_their_counterparts(spark):
             assert row.hidden == row.text
 
 
+def plain_secrets(text):
+    """The same rules, comparing every part with every other."""
+    spans = lambda pattern, rank, least=0, group=0: [(m.start(), rank, m.end()) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    strong = spans(secrets.ASSIGN, 0, 6, 2) + spans(secrets.ACCESS, 1) + spans(secrets.HEX, 2)
+    near = lambda a, b, reach: max(a[0] - b[2], b[0] - a[2]) < reach
+    apart = lambda found: [own for own in found if not any(near(own, other, 0) for other in strong)]
+    names, endpoints = spans(secrets.IDENTIFIER, 5), apart(spans(secrets.ENDPOINT, 4))
+    reach = secrets.REACH + 1
+    by_name = lambda own: any(near(own, other, reach) for other in names)
+    by_address = lambda own: not any(near(own, other, 0) for other in spans(secrets.ENDPOINT, 4)) and any(near(own, other, reach) for other in spans(secrets.ENDPOINT, 4))
+    values = [own for own in apart(spans(secrets.VALUE, 3)) if by_name(own) or by_address(own)]
+    return sorted(strong + values + [own for own in endpoints if any(near(own, other, reach) for other in values)])
+
+
+def test_linked_parts_equal_a_comparison_of_all(spark):
+    """On random texts made of parts of credentials, all invented, and filler."""
+    import random
+
+    rng = random.Random(8)
+    parts = ["aB3dE5gH7jK9mN1pQ3sT5vX7", "k3j5h2g6f4d8s9a1q7w0", "123e4567-e89b-12d3-a456-426614174000", "user: bob", "client_id=x12", "https://db.example.org/x", "AKIA" + "B7" * 8]
+    parts += ["ftp://h/k3j5h2g6f4d8s9a1q7w0", "password=longer12", "0a" * 12, "é🙂", "w " * 140, "w " * 30, "\n"]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(300)] + [" ".join(rng.choices(parts, k=700))]
+    hidden = 0
+    for row in with_secrets(table(spark, texts), name="found").withColumn("hidden", masked("text", "found")).collect():
+        assert [tuple(span) for span in row.found] == plain_secrets(row.text)
+        kept, place = "", 0
+        for start, _, end in row.found:
+            if start >= place:
+                kept += row.text[place:start] + secrets.MASK
+            place = max(place, end)
+        assert row.hidden == kept + row.text[place:]
+        hidden += len(row.found)
+    assert hidden > 500
+
+
+def test_a_pair_is_linked_wherever_it_stands(spark):
+    pair = "user: bob " + "w " * 140 + "k3j5h2g6f4d8s9a1q7w0"
+    docs = table(spark, ["x " * (start // 2) + pair for start in range(0, 700, 20)])
+    assert [len(row[0]) for row in with_secrets(docs).select("secrets").collect()] == [1] * 35
+
+
 @pytest.mark.parametrize("block_bytes", [32 << 20, 500])
 def test_benchmark_hits_match_all_windows(spark, texts, block_bytes):
     import random
