@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline on small tables with missing and repeated rows."""
 
+import random
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
@@ -7,8 +9,6 @@ from tests.llm.conftest import sentence, table
 
 
 def test_stages_take_effect_and_keep_clean_documents(spark, texts, tmp_path):
-    import random
-
     rng = random.Random(4)
     item = sentence(rng, 25)
     clean = sentence(rng, 120)
@@ -39,3 +39,43 @@ def test_stages_take_empty_tables_and_missing_ids(spark, texts, tmp_path):
             out = stage(spark, docs, str(tmp_path))
             assert out.count() == count
             docs = out if "text" in out.columns else docs
+
+
+def test_columns_of_any_name_keep_their_values(spark, texts, tmp_path):
+    """Also with repeated rows, which take a way of their own."""
+    spark.createDataFrame([(1, "none of this")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    names = ["gone", "_copy", "copy", "_repetition", "found", "_secrets", "secrets", "masked", "document", "key", "row", "whole", "strong"]
+    # the password is invented
+    docs = table(spark, [*texts, sentence(random.Random(1), 60) + " password=abc123def"])
+    docs = docs.select("*", *(F.concat(F.lit(name), "doc_id").alias(name) for name in names if name not in docs.columns))
+    docs = docs.unionAll(docs.where("doc_id = 20"))
+    for _, stage in pipeline.STAGES[:-1]:
+        columns, docs = docs.columns, stage(spark, docs, str(tmp_path)).checkpoint()
+        assert docs.columns == columns
+        assert docs.count() == docs.where(" and ".join(f"{name} = concat('{name}', doc_id)" for name in names if name in columns and name != "row")).count() > 30
+
+
+def test_a_run_goes_on_after_its_last_finished_stage(spark, texts, tmp_path, monkeypatch):
+    data, folder, done = f"{tmp_path}/data", f"{tmp_path}/run", []
+    table(spark, texts).write.parquet(f"{data}/documents.parquet")
+    spark.createDataFrame([(1, "none of this")], "item_id long, text string").write.parquet(f"{data}/benchmark.parquet")
+
+    def noted(name, stage, fails):
+        def run(*args):
+            done.append(name)
+            if fails:
+                raise RuntimeError("lost")
+            return stage(*args)
+
+        return name, run
+
+    stages = pipeline.STAGES[:3]
+    monkeypatch.setattr(pipeline, "STAGES", [noted(name, stage, i == 2) for i, (name, stage) in enumerate(stages)])
+    try:
+        pipeline.run(spark, data, folder)
+    except RuntimeError:
+        done.append("stopped")
+    monkeypatch.setattr(pipeline, "STAGES", [noted(name, stage, False) for name, stage in stages])
+    assert pipeline.run(spark, data, folder).count() == pipeline.run(spark, data).count() > 30
+    names = [name for name, _ in stages]
+    assert done == [*names, "stopped", names[2], *names]
