@@ -77,8 +77,8 @@ def percentage(part: Column | str, total: Column | str) -> Column:
 
 
 def exact_sum(rating: Column | str) -> Column:
-    """Order-independent sum of ratings (decimal), for exact threshold tests on means."""
-    return F.sum(_col(rating).try_cast("decimal(20,6)"))
+    """Order-independent sum of ratings as stored (17 decimals), for exact threshold tests on means."""
+    return F.sum(_col(rating).try_cast("decimal(28,17)"))
 
 
 def _micros(ts: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstat.functions.expressions import release_year
+from reelstat.functions.expressions import exact_sum, release_year
 
 
 def project_typed(df: DataFrame, mapping: Mapping[str, tuple[str, T.DataType | str]]) -> DataFrame:
@@ -53,7 +53,7 @@ def filter_genre(genres: DataFrame, genre: str) -> DataFrame:
 def groups_with_mean_at_least(df: DataFrame, keys: Sequence[str], value: str, threshold: float) -> DataFrame:
     """Groups whose mean of ``value`` is at least ``threshold`` (sum compared with threshold * count)."""
     sums = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.sum(F.col(value).try_cast("decimal(20,6)")).alias("_s"), F.count(F.lit(1)).alias("_n")
+        exact_sum(value).alias("_s"), F.count(F.lit(1)).alias("_n")
     )
     return sums.where(F.col("_s") >= F.lit(Decimal(str(threshold))) * F.col("_n")).select(
         *keys, (F.col("_s").cast("double") / F.col("_n")).alias(f"avg_{value}")

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.functions.expressions import percentage, release_year, utc_month
+from reelstat.functions.expressions import exact_sum, percentage, release_year, utc_month
 from reelstat.operators.joins import split_hot_join
 from reelstat.operators.relational import rated, top_k_per_group
 from reelstat.session import ensure_checkpoint_dir
@@ -133,7 +133,7 @@ def generous_users_by_genre(ratings: DataFrame, genres: DataFrame, threshold: fl
     per_user = (
         split_hot_join(rated(ratings).select("user_id", "movie_id", "rating"), pairs, "movie_id")
         .groupBy("genre", "user_id")
-        .agg(F.sum(F.col("rating").try_cast("decimal(20,6)")).alias("_s"), F.count(F.lit(1)).alias("_n"))
+        .agg(exact_sum("rating").alias("_s"), F.count(F.lit(1)).alias("_n"))
     )
     out = per_user.groupBy("genre").agg(
         F.count(F.lit(1)).alias("users"),

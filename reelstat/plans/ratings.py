@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.functions.expressions import percentage, release_year, utc_year
+from reelstat.functions.expressions import exact_sum, percentage, release_year, utc_year
 from reelstat.operators.relational import rated, top_k_per_group
 from reelstat.sources import tables
 
@@ -17,7 +17,7 @@ HALF_STEPS = [i / 2 for i in range(1, 11)]
 def user_sums(ratings: DataFrame) -> DataFrame:
     """Per user with a rating: exact (decimal) rating sum and row count."""
     return rated(ratings).groupBy("user_id").agg(
-        F.sum(F.col("rating").try_cast("decimal(20,6)")).alias("rating_sum"), F.count(F.lit(1)).alias("n")
+        exact_sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n")
     )
 
 

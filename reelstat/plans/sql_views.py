@@ -33,7 +33,7 @@ ORDER BY year, movie_id
 
 PCT_USERS_AVG_AT_LEAST = """
 WITH u AS (
-  SELECT user_id, sum(CAST(rating AS DECIMAL(20,6))) AS s, count(*) AS n
+  SELECT user_id, sum(CAST(rating AS DECIMAL(28,17))) AS s, count(*) AS n
   FROM ratings WHERE rating IS NOT NULL GROUP BY user_id
 )
 SELECT CASE WHEN count(*) > 0 THEN CAST(100 * count_if(s >= 3 * n) AS DOUBLE) / count(*) END AS pct_users FROM u

@@ -89,6 +89,12 @@ def test_pct_users_counts_equal_mean(frames):
     assert R.pct_users_avg_at_least(ratings).first()["pct_users"] == 50.0
 
 
+def test_means_just_below_a_threshold_do_not_reach_it(spark):
+    ratings = spark.createDataFrame([(1, 2.9999999), (2, 3.0), (3, 2.5), (3, 3.5)], "user_id long, rating double")
+    assert R.pct_users_avg_at_least(ratings).first()[0] == 100 * 2 / 3
+    assert [row.user_id for row in filters.groups_with_mean_at_least(ratings, ["user_id"], "rating", 3.0).sort("user_id").collect()] == [2, 3]
+
+
 def test_pct_users_empty_is_null(spark):
     empty = spark.createDataFrame([], schemas.RATINGS)
     assert R.pct_users_avg_at_least(empty).first()["pct_users"] is None
