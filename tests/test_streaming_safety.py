@@ -25,9 +25,7 @@ def parts(spark, sf0001, tmp_path_factory):
     "job", [jobs.run_rating_feed_stream_ingest, jobs.run_stream_trending_movies, jobs.run_stream_pct_generous_users, jobs.run_stream_hourly_movie_counts]
 )
 def test_streams_read_tables_of_part_files(spark, sf0001, parts, job):
-    # which copy of a re-sent message is accepted may differ, its rating may not
-    chosen = [c for c in job(spark, sf0001).columns if c not in ("msg_id", "arrived_at", "batch")]
-    whole, split = (sorted(map(str, job(spark, folder).select(*chosen).collect())) for folder in (sf0001, parts))
+    whole, split = (sorted(map(str, job(spark, folder).collect())) for folder in (sf0001, parts))
     assert whole and whole == split
 
 
