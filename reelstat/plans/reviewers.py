@@ -1,10 +1,10 @@
 """Who rates each genre most, and their best and worst movies there.
 
-The two dimensions (genre bridge and catalogue) are joined first, so the rating history is
-shuffled once, by movie_id, against their combination.  Ratings of hot movies (each holding
-at least 1% of the rows) skip that shuffle: they join a broadcast of the hot movies' rows.  Winners are found from partially
-aggregated (genre, user) counts; the best/worst picks are ``min_by`` aggregates over only
-the winners' rows.
+The two dimensions (genre bridge and catalogue) are joined first.  While their combination is
+small, every rating meets it map-side, and only partial (genre, user) figures are shuffled.
+Beyond that the rating history is shuffled once, by movie_id; ratings of hot movies (each
+holding at least 1% of the rows) then skip the shuffle.  Winners are found from the counts; the
+best/worst picks are ``min_by`` aggregates over only the winners' rows.
 """
 
 from __future__ import annotations
@@ -12,22 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators.joins import hot_keys, split_hot_join
+from reelstat.operators.joins import broadcast_join, is_at_most, split_hot_join
 from reelstat.operators.relational import best_and_worst, pick_first, rated, rows_at_group_max
 from reelstat.session import ensure_checkpoint_dir
 from reelstat.sources import tables
 
+MAX_MAP_SIDE_ROWS = 1_000_000
 
 def movie_genre_dimension(movies: DataFrame, genres: DataFrame) -> DataFrame:
     """One row per genre row of a catalogue movie, with its title and popularity."""
     return genres.select("movie_id", "genre").join(movies.select("movie_id", "title", "popularity"), "movie_id")
 
 
-def counted_rows(ratings: DataFrame, movies: DataFrame, genres: DataFrame, hot: DataFrame | None = None
-                 ) -> DataFrame:
-    """Non-null ratings of catalogue movies, one row per genre row of the movie."""
+def counted_rows(ratings: DataFrame, movies: DataFrame, genres: DataFrame, max_map_side: int = MAX_MAP_SIDE_ROWS) -> DataFrame:
+    """Non-null ratings of catalogue movies, one row per genre row of the movie, without titles.
+
+    The genre rows are joined map-side if they number at most ``max_map_side`` and are small in bytes.
+    """
     facts = rated(ratings).select("user_id", "movie_id", "rating")
-    return split_hot_join(facts, movie_genre_dimension(movies, genres), "movie_id", hot=hot)
+    dimension = movie_genre_dimension(movies, genres).drop("title")
+    if is_at_most(dimension, max_map_side):
+        return broadcast_join(facts, dimension, "movie_id")
+    return split_hot_join(facts, dimension, "movie_id")
 
 
 def genre_user_rating_counts(ratings: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def genre_top_reviewer(ratings: DataFrame, movies: DataFrame, genres: DataFrame,
     ``ties="first"`` keeps the smallest tied user_id (one row per label); ``ties="all"``
     keeps every tied user with their own picks.  Sorted by genre (then user_id).
     """
-    rows = counted_rows(ratings, movies, genres, hot_keys(rated(ratings), "movie_id"))
+    rows = counted_rows(ratings, movies, genres)
     counts = rows.groupBy("genre", "user_id").agg(F.count(F.lit(1)).alias("num_ratings"))
     if ties == "first":
         winners = pick_first(counts, ["genre"], ["user_id", "num_ratings"],
@@ -80,13 +86,15 @@ def genre_top_reviewer(ratings: DataFrame, movies: DataFrame, genres: DataFrame,
     # a few rows per label, used twice below: written once, so the counts aren't taken again
     ensure_checkpoint_dir(ratings.sparkSession)
     winners = winners.checkpoint()
-    winner_users = winners.select("user_id").distinct()
+    pairs, winner_users = winners.select("genre", "user_id"), winners.select("user_id").distinct()
+    if is_at_most(pairs, MAX_MAP_SIDE_ROWS):
+        pairs, winner_users = F.broadcast(pairs), F.broadcast(winner_users)
     winner_rows = (
         rated(ratings)
         .select("user_id", "movie_id", "rating")
         .join(winner_users, "user_id", "left_semi")
         .join(movie_genre_dimension(movies, genres), "movie_id")
-        .join(winners.select("genre", "user_id"), ["genre", "user_id"], "left_semi")
+        .join(pairs, ["genre", "user_id"], "left_semi")
     )
     picks = best_and_worst(winner_rows, ["genre", "user_id"], extra=("title",))
     return picks.select(

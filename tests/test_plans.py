@@ -79,3 +79,11 @@ def test_drift_of_short_and_overlapping_histories(spark):
     )
     got = sorted(map(tuple, user_rating_drift(data).collect()))
     assert got == [(1, 9, 2.0, 2.0, 0.0), (2, 12, 4.5, 6.5, 2.0), (3, 2, 3.0, 3.0, 0.0)]
+
+
+def test_genre_rows_joined_map_side_or_shuffled_give_the_same_rows(spark, sf0001):
+    data = tables.ratings(spark, sf0001), tables.movies(spark, sf0001), tables.movie_genres(spark, sf0001)
+    map_side, shuffled = reviewers.counted_rows(*data), reviewers.counted_rows(*data, max_map_side=10)
+    assert map_side.count() > 0
+    assert map_side.exceptAll(shuffled.select(map_side.columns)).isEmpty()
+    assert shuffled.select(map_side.columns).exceptAll(map_side).isEmpty()
