@@ -21,6 +21,20 @@ def rated(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating").isNotNull())
 
 
+ROWS_PER_TASK = 1_000_000
+
+
+def deal_out(df: DataFrame, keys: Sequence[str], rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Shuffle ``df``, of about ``rows`` rows, by ``keys`` into parts of about ``rows_per_task``.
+
+    An aggregation on ``keys`` then needs no other shuffle, and its memory per task stays the
+    same however large the input is.  For keys with few rows each, where sums taken before the shuffle
+    would save little and hold almost every row.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+    return df.repartition(parts, *keys)
+
+
 def group_mean(df: DataFrame, keys: Sequence[str], value: str, count_name: str = "num_ratings",
                mean_name: str = "avg_rating") -> DataFrame:
     """Row count and mean of ``value`` per key (sum and count combined map-side)."""

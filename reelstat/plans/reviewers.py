@@ -1,9 +1,9 @@
 """Who rates each genre most, and their best and worst movies there.
 
 The two dimensions (genre bridge and catalogue) are joined first.  While their combination is
-small, every rating meets it map-side, and only partial (genre, user) figures are shuffled.
-Beyond that the rating history is shuffled once, by movie_id; ratings of hot movies (each
-holding at least 1% of the rows) then skip the shuffle.  Winners are found from the counts; the
+small, every rating meets it map-side.  Beyond that the rating history is shuffled by movie_id;
+ratings of hot movies (each holding at least 1% of the rows) skip that shuffle.  The joined rows
+are dealt out by genre and user into parts of bounded size.  Winners are found from the counts; the
 best/worst picks are ``min_by`` aggregates over only the winners' rows.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators.joins import broadcast_join, is_at_most, split_hot_join
-from reelstat.operators.relational import best_and_worst, pick_first, rated, rows_at_group_max
+from reelstat.operators.relational import best_and_worst, deal_out, pick_first, rated, rows_at_group_max
 from reelstat.session import ensure_checkpoint_dir
 from reelstat.sources import tables
 
@@ -28,12 +28,15 @@ def counted_rows(ratings: DataFrame, movies: DataFrame, genres: DataFrame, max_m
     """Non-null ratings of catalogue movies, one row per genre row of the movie, without titles.
 
     The genre rows are joined map-side if they number at most ``max_map_side`` and are small in bytes.
+    The rows are dealt out by genre and user, for aggregations on both.
     """
     facts = rated(ratings).select("user_id", "movie_id", "rating")
     dimension = movie_genre_dimension(movies, genres).drop("title")
     if is_at_most(dimension, max_map_side):
-        return broadcast_join(facts, dimension, "movie_id")
-    return split_hot_join(facts, dimension, "movie_id")
+        rows = broadcast_join(facts, dimension, "movie_id")
+    else:
+        rows = split_hot_join(facts, dimension, "movie_id")
+    return deal_out(rows, ["genre", "user_id"], ratings.count())
 
 
 def genre_user_rating_counts(ratings: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
