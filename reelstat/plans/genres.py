@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.expressions import exact_sum, percentage, release_year, utc_month
 from reelstat.operators.joins import split_hot_join
-from reelstat.operators.relational import rated, top_k_per_group
+from reelstat.operators.relational import deal_out, rated, top_k_per_group
 from reelstat.session import ensure_checkpoint_dir
 from reelstat.sources import tables
 
@@ -110,7 +110,8 @@ def user_genre_share(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     per_movie = rated(ratings).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     tagged = pairs.select("movie_id").distinct()
     base = per_movie.join(tagged, "movie_id", "left_semi").groupBy("user_id").agg(F.sum("_n").alias("_base"))
-    counts = split_hot_join(per_movie, pairs, "movie_id").groupBy("user_id", "genre").agg(
+    placed = deal_out(split_hot_join(per_movie, pairs, "movie_id"), ["user_id", "genre"], ratings.count())
+    counts = placed.groupBy("user_id", "genre").agg(
         F.sum("_n").alias("num_ratings")
     )
     return counts.join(base, "user_id").select(
@@ -130,8 +131,9 @@ SELECT user_id, genre, num_ratings, CAST(num_ratings AS DOUBLE) / base AS share
 def generous_users_by_genre(ratings: DataFrame, genres: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Per label: raters, raters whose mean within the label is at least ``threshold``, and their %."""
     pairs = genres.select("movie_id", "genre").distinct()
+    placed = split_hot_join(rated(ratings).select("user_id", "movie_id", "rating"), pairs, "movie_id")
     per_user = (
-        split_hot_join(rated(ratings).select("user_id", "movie_id", "rating"), pairs, "movie_id")
+        deal_out(placed, ["genre", "user_id"], ratings.count())
         .groupBy("genre", "user_id")
         .agg(exact_sum("rating").alias("_s"), F.count(F.lit(1)).alias("_n"))
     )
