@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.expressions import MICROS_PER_HOUR, hours_between, is_valid_rating, utc_date
+from reelstat.operators.relational import deal_out
 from reelstat.plans.catalog import write_table
 from reelstat.session import new_workspace
 from reelstat.sources import tables
@@ -97,9 +98,14 @@ SELECT * FROM (
 
 
 def clean_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Passing rating rows (valid rating, known movie, not loaded before rated), repeats collapsed."""
+    """Passing rating rows (valid rating, known movie, not loaded before rated), repeats collapsed.
+
+    Repeats are collapsed where whole rows were dealt out, not where the join put the movies:
+    there, all ratings of a popular movie would meet in one task.
+    """
     passing = ratings.where(is_valid_rating("rating") & (F.col("loaded_at") >= F.col("rated_at")))
-    return passing.join(movies.select("movie_id"), "movie_id", "left_semi").select(*RATING_COLUMNS).distinct()
+    known = passing.join(movies.select("movie_id"), "movie_id", "left_semi").select(*RATING_COLUMNS)
+    return deal_out(known, RATING_COLUMNS, ratings.count()).distinct()
 
 
 RATINGS_CLEAN_SQL = f"""
