@@ -51,6 +51,19 @@ INFERRED_TYPES = {
 }
 
 
+#: Bytes of text whose values one task tells apart.
+TEXT_PER_TASK = 32 << 20
+
+
+def spread_text(spark: SparkSession, path: str, text: DataFrame) -> DataFrame:
+    """The records of ``text``, read from ``path``, in parts of about ``TEXT_PER_TASK`` bytes.
+
+    A file whose fields may hold line breaks is read by one task, however long it is.
+    """
+    size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0] or 0
+    return text.repartition(-(-size // TEXT_PER_TASK)) if size > TEXT_PER_TASK else text
+
+
 def column_profile(text: DataFrame) -> DataFrame:
     """One row per column of ``text`` (all strings): position, type, filled and distinct values.
 
@@ -64,7 +77,8 @@ def column_profile(text: DataFrame) -> DataFrame:
         widest = F.when(fits, level).otherwise(widest)
     fields = F.posexplode(F.array(*text.columns).cast("array<string>")).alias("position", "value")
     # long texts are told apart by their digest
-    values = text.select(fields).groupBy("position", F.md5(F.col("value").cast("binary")).alias("digest")).agg(
+    digest = F.unhex(F.md5(F.col("value").cast("binary"))).alias("digest")
+    values = text.select(fields).groupBy("position", digest).agg(
         F.count_if(F.col("value") != "").alias("filled"), F.max(F.when(F.col("value") != "", widest)).alias("level")
     )
     names = F.array(*map(F.lit, [*INFERRED_TYPES, "string"]))
@@ -86,7 +100,7 @@ def read_csv_inferred(spark: SparkSession, path: str, names: Sequence[str] = ())
     This takes a pass of its own over the data.  Empty fields are null.
     """
     text = read_csv_strings(spark, path)
-    typed = with_types(text, [row.type for row in sorted(column_profile(text).collect())])
+    typed = with_types(text, [row.type for row in sorted(column_profile(spread_text(spark, path, text)).collect())])
     return typed.toDF(*names[: len(typed.columns)], *typed.columns[len(names) :])
 
 
@@ -100,7 +114,7 @@ def delivery_profile(spark: SparkSession, sources: Mapping[str, str]) -> DataFra
     rows = []
     for name, path in sources.items():
         text = read_csv_strings(spark, path)
-        found = sorted(column_profile(text).collect())
+        found = sorted(column_profile(spread_text(spark, path, text)).collect())
         typed = with_types(text, [row.type for row in found])
         filled = typed.agg(*(F.count(column) for column in typed.columns)).first() if found else ()
         rows += [(name, row.position, row.type, count, row.distinct_values) for row, count in zip(found, filled, strict=True)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelstat.operators.relational import deal_out
 from reelstat.plans.quality import clean_ratings
 from reelstat.plans.reviewers import counted_rows, user_genre_best_worst
+from reelstat.sources import csv_io
 
 DAY = datetime.datetime(2020, 1, 1)
 
@@ -51,3 +52,13 @@ def test_best_and_worst_are_aggregated_after_one_shuffle(spark):
     assert {tuple(row) for row in found.select("num_ratings", "best_movie_id", "worst_movie_id").collect()} == {(2, 1, 1)}
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(genre") == 1 and "REPARTITION_BY_NUM" in plan
+
+
+def test_long_deliveries_are_profiled_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "TEXT_PER_TASK", 1000)
+    (tmp_path / "long.csv").write_text("".join(f'{i},"line\n{i}"\n' for i in range(500)))
+    text = csv_io.read_csv_strings(spark, str(tmp_path))
+    assert text.rdd.getNumPartitions() == 1
+    parts = csv_io.spread_text(spark, str(tmp_path), text)
+    assert parts.rdd.getNumPartitions() >= 7
+    assert [tuple(row) for row in sorted(csv_io.column_profile(parts).collect())] == [(0, "int", 500, 500), (1, "string", 500, 500)]
