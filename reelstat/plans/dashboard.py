@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.expressions import five_year_period, release_year, utc_year
 from reelstat.operators.joins import broadcast_join, is_at_most, split_hot_join
-from reelstat.operators.relational import rated
+from reelstat.operators.relational import deal_out, rated
+from reelstat.session import ensure_checkpoint_dir
 from reelstat.sources import tables
 
 LEVEL = ["genre", "period", "rating_year"]
@@ -30,24 +33,27 @@ def rating_dashboard_cube(ratings: DataFrame, movies: DataFrame, genres: DataFra
     ids missing from the catalogue.  Null and NaN ratings are ignored; ``rated_at`` must be set.
 
     Counts, sums and distinct movies come from one row per movie and year.  Only the distinct
-    users need the single ratings, reduced to one row per user and level before they are counted,
-    so no level gathers its users in one task.
+    users need the single ratings, dealt out by user and reduced to one row per user and level
+    before they are counted, so no level gathers its users in one task.
     """
     rows = rated(ratings).where(~F.isnan("rating")).withColumn("rating_year", utc_year("rated_at"))
     by_movie = rows.groupBy("movie_id", "rating_year").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
     levels = _movie_levels(by_movie.select("movie_id").distinct(), movies, genres)
 
-    figures = by_movie.join(levels, "movie_id").groupingSets(SUBTOTALS, *LEVEL).agg(
+    of_movies = deal_out(by_movie.join(levels, "movie_id"), ["movie_id"], ratings.count())
+    figures = of_movies.groupingSets(SUBTOTALS, *LEVEL).agg(
         F.sum("n").alias("num_ratings"), F.count_distinct("movie_id").alias("movies"), F.sum("total").alias("total")
     )
-    pairs = rows.select("user_id", "movie_id", "rating_year").distinct()
+    pairs = rows.select("user_id", "movie_id", "rating_year")
     if is_at_most(levels, max_map_side):
         placed = broadcast_join(pairs, levels, "movie_id")
     else:
         placed = split_hot_join(pairs, levels, "movie_id")
-    seen = placed.select("user_id", *LEVEL).distinct()
-    seen = seen.groupingSets([["user_id", *s] for s in SUBTOTALS], "user_id", *LEVEL).agg(F.count(F.lit(1)).alias("_n"))
-    users = seen.groupBy(*LEVEL).agg(F.count(F.lit(1)).alias("users"))
+    ensure_checkpoint_dir(ratings.sparkSession)
+    # written once for all levels; all rows of a user are in one part, so the users of every level are told apart without another shuffle
+    seen = deal_out(placed.select("user_id", *LEVEL), ["user_id"], ratings.count()).distinct().checkpoint()
+    levels_seen = [seen.select("user_id", *s).distinct().groupBy(*s).agg(F.count(F.lit(1)).alias("users")) for s in SUBTOTALS]
+    users = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels_seen)
 
     # grouping matches the nulls of both sides, which a join on the columns would not
     both = figures.unionByName(users, allowMissingColumns=True).groupBy(*LEVEL)
