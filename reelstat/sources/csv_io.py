@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,11 +143,13 @@ def csv_to_parquet(spark: SparkSession, sources: Mapping[str, str], out_dir: str
     """Read each named CSV table with its schema and write it as Parquet, replacing earlier output.
 
     Returns one row per table: its name and the row count of the written Parquet table.
+    Rows are counted as they are written, so no table is opened again.
     """
     known = dict(table_schemas or schemas.TABLES)
     counts = []
     for name, path in sources.items():
-        target = f"{out_dir.rstrip('/')}/{name}.parquet"
-        read_csv_typed(spark, path, known[name], mode).write.mode("overwrite").parquet(target)
-        counts.append((name, spark.read.parquet(target).count()))
+        written = Observation()
+        table = read_csv_typed(spark, path, known[name], mode).observe(written, F.count(F.lit(1)).alias("rows"))
+        table.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+        counts.append((name, written.get["rows"]))
     return spark.createDataFrame(counts, "table STRING, rows BIGINT")

@@ -1,6 +1,9 @@
 """Deliveries of unknown layout: column types, filled and distinct values (all lines made up)."""
 
-from reelstat.sources.csv_io import delivery_profile, read_csv_inferred
+from pyspark.sql import functions as F
+
+from reelstat.schemas import MOVIE_GENRES
+from reelstat.sources.csv_io import csv_to_parquet, delivery_profile, read_csv_inferred
 
 LINES = '''1,2147483648,1.5,2020-01-31,"a, ""b""\nc",,007,x
 -2,5,NaN,2020-02-30T10:00:00Z," a",,1e5,
@@ -32,3 +35,24 @@ def test_inferred_read_types_the_columns(spark, tmp_path):
     rows = table.collect()
     assert [row.id for row in rows] == [1, -2, None]
     assert rows[0]._c4 == 'a, "b"\nc' and rows[2]._c3.microsecond == 500_000
+
+
+def test_conversion_counts_rows_while_it_writes_them(spark, tmp_path):
+    folder = tmp_path / "several"
+    folder.mkdir()
+    # repeated rows, empty fields, a line break and a record that is cut short
+    (folder / "a.csv").write_text('1,Drama\n1,Drama\n,\n2,"a\nb"\n')
+    (folder / "b.csv").write_text("3\n")
+    (tmp_path / "none.csv").write_text("")
+    sources = {"several": str(folder), "none": str(tmp_path / "none.csv")}
+    schemas = dict.fromkeys(sources, MOVIE_GENRES)
+    spark.sparkContext.setJobGroup("conversion", "CSV to Parquet")
+    try:
+        found = csv_to_parquet(spark, sources, str(tmp_path / "out"), schemas)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("conversion")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {tuple(row) for row in found.collect()} == {("several", 5), ("none", 0)}
+    assert len(jobs) <= len(sources)
+    written = spark.read.parquet(str(tmp_path / "out" / "several.parquet"))
+    assert written.count() == 5 and written.where(F.col("movie_id") == 1).count() == 2
