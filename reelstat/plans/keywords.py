Split summaries into words after dealing them out by movie

Symptom: movie_summary_keywords shuffled 116 MB for 0.01 GB of catalogue, mostly one row per movie and word, three times over.
Evidence: over ten times sf0.1, 3.3 million word rows were dealt out by movie and word, 3.0 million again by word to fetch their weights, and 1.9 million again to rank them.
Fix: the text is dealt out by movie before it is split. Words with at least 1/100,000 of all rows, so at most 100,000 words at any size, are weighted by a broadcast join; only the five best of them per movie go on to the ranking.
Effect: at 1 GB of input CPU 394 -> 407 s, shuffle 1.30 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.23 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 336 -> 109 MB; at 6 GB of input CPU 2817 -> 1381 s, shuffle 8.76 -> 1.58 GB, spill 2.04 -> 0.00 GB, read 0.69 -> 1.37 GB, longest task 45 -> 6 s, peak JVM execution memory of a task 1174 -> 109 MB; with hot keys, at 1 GB of input CPU 678 -> 397 s, shuffle 1.30 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.23 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 336 -> 109 MB.

@@ -6,31 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators.joins import split_hot_join
-from reelstat.operators.relational import top_k_per_group
+from reelstat.operators.relational import deal_out, top_k_per_group
 from reelstat.session import ensure_checkpoint_dir
 from reelstat.sources import tables
 
 #: Letters, combining marks and digits of any script.
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
-HOT_SHARE = 0.001
+#: Characters that a word takes up, and words that one task counts, for the number of parts.
+WORD_LENGTH = 5
+WORDS_PER_TASK = 500_000
+#: Share of all words of summaries from which on a word's weight is broadcast: at most 100,000 words.
+COMMON_SHARE = 0.00001
 
 
 def summary_keywords(movies: DataFrame, k: int = 5) -> DataFrame:
     """Per movie, the ``k`` words of its summary with the highest weight, whatever their case.
 
     A word's weight is its occurrences in the summary times ln(summaries / summaries with the
-    word), rounded to six decimals; ties go to the smaller word.  Words that stand in very many
-    summaries are weighted map-side, as their rows would otherwise meet in one task.
+    word), rounded to six decimals; ties go to the smaller word.  Summaries are dealt out by movie
+    before they are split, as their text is much smaller than rows of words.  Common words are
+    weighted where they are, so that few rows of each movie travel on.
     """
     ensure_checkpoint_dir(movies.sparkSession)
-    words = F.regexp_extract_all(F.lower("summary"), F.lit(WORD), F.lit(0))
-    found = movies.select("movie_id", F.explode(words).alias("word")).groupBy("movie_id", "word")
-    found = found.agg(F.count(F.lit(1)).alias("occurrences")).checkpoint()
+    texts = movies.select("movie_id", F.lower("summary").alias("text")).where(F.col("text").rlike(WORD))
+    per_movie = texts.groupBy("movie_id").agg(F.sum(F.length("text")).alias("length"))
+    summaries, length = per_movie.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    words = F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word")
+    found = deal_out(texts, ["movie_id"], length // WORD_LENGTH, WORDS_PER_TASK).select("movie_id", words)
+    found = found.groupBy("movie_id", "word").agg(F.count(F.lit(1)).alias("occurrences")).checkpoint()
     spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("summaries")).checkpoint()
-    rows, summaries = found.count(), found.select("movie_id").distinct().count()
-    hot = spread.where(F.col("summaries") >= max(1.0, rows * HOT_SHARE)).select("word")
+    rows = spread.agg(F.sum("summaries")).first()[0] or 0
+    common = spread.where(F.col("summaries") >= max(1.0, rows * COMMON_SHARE)).select("word")
     weight = F.round(F.col("occurrences") * F.ln(F.lit(summaries) / F.col("summaries")), 6)
-    weighed = split_hot_join(found, spread, "word", hot).select("movie_id", "word", weight.alias("weight"))
+    weighed = split_hot_join(found, spread, "word", common).select("movie_id", "word", weight.alias("weight"))
     best = top_k_per_group(weighed, ["movie_id"], [F.col("weight").desc(), F.col("word")], k)
     return best.select("movie_id", F.col("rank").cast("int").alias("rank"), "word", "weight")
 
