@@ -42,11 +42,12 @@ def read_csv_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFram
     return spark.read.options(**ROUND_TRIP_OPTIONS).option("sep", sep).csv(path)
 
 
-#: Types of columns from narrow to wide, each with the form its values have.
+#: Types of columns from narrow to wide, each with the form its values have.  Digits are matched
+#: possessively, so a value that is no number is not tried again with fewer of them.
 INFERRED_TYPES = {
     "int": r"[+-]?[0-9]+",
     "bigint": r"[+-]?[0-9]+",
-    "double": r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN",
+    "double": r"[+-]?([0-9]++([.][0-9]*+)?|[.][0-9]++)([eE][+-]?[0-9]++)?|NaN",
     "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?",
 }
 
@@ -76,9 +77,10 @@ def column_profile(text: DataFrame) -> DataFrame:
         fits = F.col("value").rlike(f"^({form})$") & ~F.endswith("value", F.lit("\n")) & F.col("value").try_cast(name).isNotNull()
         widest = F.when(fits, level).otherwise(widest)
     fields = F.posexplode(F.array(*text.columns).cast("array<string>")).alias("position", "value")
-    # long texts are told apart by their digest
-    digest = F.unhex(F.md5(F.col("value").cast("binary"))).alias("digest")
-    values = text.select(fields).groupBy("position", digest).agg(
+    # texts of 16 bytes and more are told apart by their digest, which has 16; shorter ones stand for themselves
+    content = F.col("value").cast("binary")
+    told_by = F.when(F.octet_length(content) < 16, content).otherwise(F.unhex(F.md5(content))).alias("told_by")
+    values = text.select(fields).groupBy("position", told_by).agg(
         F.count_if(F.col("value") != "").alias("filled"), F.max(F.when(F.col("value") != "", widest)).alias("level")
     )
     names = F.array(*map(F.lit, [*INFERRED_TYPES, "string"]))

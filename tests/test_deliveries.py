@@ -28,6 +28,16 @@ def test_each_column_gets_the_first_type_that_fits(spark, tmp_path):
     ]
 
 
+def test_short_and_long_values_are_told_apart(spark, tmp_path):
+    # texts of 15 to 17 bytes, one of them with fewer characters, and forms that only look like numbers
+    texts = ["a" * 15, "a" * 16, "a" * 17, "é" * 8, "é" * 7 + "e", "", "a" * 16, "a" * 15]
+    numbers = ["1.", ".5e3", "+12", "1e5", "-0.", "", "1.", "12"]
+    wrong = ["1.2.3", "12e", ".", "1e5x", "", "12", "1.5", "e5"]
+    (tmp_path / "long.csv").write_text("".join(f"{','.join(row)}\n" for row in zip(texts, numbers, wrong, strict=True)))
+    found = delivery_profile(spark, {"long": str(tmp_path / "long.csv")}).collect()
+    assert [tuple(row)[1:] for row in found] == [(0, "string", 7, 5), (1, "double", 7, 6), (2, "string", 7, 7)]
+
+
 def test_inferred_read_types_the_columns(spark, tmp_path):
     (tmp_path / "one.csv").write_text(LINES.replace("02-30", "02-28"))
     table = read_csv_inferred(spark, str(tmp_path / "one.csv"), ["id", "big"])
